@@ -23,6 +23,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens import schemas as S
 
@@ -42,7 +43,9 @@ def _status_reason(status: Column) -> Column:
                   F.concat(F.lit("http status "), F.coalesce(status.cast("string"), F.lit("missing"))))
 
 
+# Reject reasons: a fixed vocabulary, so that quarantine tables compare across runs.
 _NOT_OBJECT = "body is not one JSON object"
+_ARRAY_MISSING = "a daily array is missing"
 
 
 def classify_weather(payloads: DataFrame) -> DataFrame:
@@ -56,13 +59,12 @@ def classify_weather(payloads: DataFrame) -> DataFrame:
     reason = (
         _status_reason(F.col("status"))
         .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
-        .when(typed_ok & parsed["error"].isNotNull(),
-              F.concat(F.lit("service error: "), F.coalesce(parsed["reason"], F.lit(""))))
+        .when(typed_ok & parsed["error"].isNotNull(), F.lit("service error"))
         .when(~typed_ok & probe["error"].isNotNull(), F.lit("service error"))
         .when(~typed_ok & probe["daily"].isNull(), F.lit("no daily member"))
-        .when(~typed_ok, F.lit("daily member has an unexpected shape"))
+        .when(~typed_ok, F.lit(_ARRAY_MISSING))
         .when(daily.isNull(), F.lit("no daily member"))
-        .when(missing, F.lit("a daily array is missing"))
+        .when(missing, F.lit(_ARRAY_MISSING))
         .when(unequal, F.lit("daily arrays differ in length"))
     )
     return payloads.withColumns({"parsed": parsed, "reject_reason": reason})
@@ -74,7 +76,7 @@ def classify_crash(payloads: DataFrame) -> DataFrame:
     reason = (
         _status_reason(F.col("status"))
         .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
-        .when(~typed_ok, F.lit("Results is not an array"))
+        .when(~typed_ok, F.lit("no Results array"))
         .when(parsed["Results"].isNull(), F.lit("no Results array"))
     )
     return payloads.withColumns({"parsed": parsed, "reject_reason": reason})
@@ -99,14 +101,19 @@ def classify_detail(payloads: DataFrame) -> DataFrame:
 def classify_sensor(payloads: DataFrame) -> DataFrame:
     parsed, typed_ok = _parse(F.col("body"), S.SENSOR_BODY)
     probe, probe_ok = _parse(F.col("body"), S.SENSOR_PROBE)
+    # Elements of an unexpected shape: parse them one by one, so that an odd element
+    # gives a row of NULLs instead of spoiling the whole page.
+    element = S.SENSOR_BODY["results"].dataType.elementType
+    loose = F.transform(F.from_json(probe["results"], T.ArrayType(T.StringType())),
+                        lambda x: F.from_json(x, element))
+    results = F.when(typed_ok, parsed["results"]).otherwise(loose)
     reason = (
         _status_reason(F.col("status"))
         .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
-        .when(~typed_ok & probe["results"].isNull(), F.lit("no results array"))
-        .when(~typed_ok, F.lit("results have an unexpected shape"))
-        .when(parsed["results"].isNull(), F.lit("no results array"))
+        .when(results.isNull(), F.lit("no results array"))
     )
-    return payloads.withColumns({"parsed": parsed, "reject_reason": reason})
+    safe = F.struct(results.alias("results"))
+    return payloads.withColumns({"parsed": safe, "reject_reason": reason})
 
 
 CLASSIFIERS = {
