@@ -22,11 +22,16 @@ ORDER = ("fetched_at", "response_id")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str],
-                   order: Sequence[str] = ORDER) -> DataFrame:
-    """Keep, for every key, the values of the candidate that is greatest by ``order``."""
+                   order: Sequence[str] = ORDER, keep_order: bool = False) -> DataFrame:
+    """Keep, for every key, the values of the candidate that is greatest by ``order``.
+
+    With ``keep_order`` the ordering columns are returned too, so the result can be
+    merged again later (an incremental upsert keeps them in its log).
+    """
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(v) for v in values]))
+    kept = [*order, *values] if keep_order else list(values)
     return (df.groupBy(*keys).agg(best.alias("_best"))
-            .select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values]))
+            .select(*keys, *[F.col(f"_best.{v}").alias(v) for v in kept]))
 
 
 def weather_latest(flat: DataFrame) -> DataFrame:

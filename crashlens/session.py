@@ -2,12 +2,13 @@
 
 Jobs that cut lineage or keep state (stream checkpoints, stored tables written by
 a run) place their files under the shared folder that the cluster names in
-``spark.checkpoint.dir``. The folder is read from the session; a caller that runs
-without one (a laptop, a test) sets it before calling.
+``spark.checkpoint.dir``. The folder is read from the session; only a local
+session without one gets a scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,17 +37,21 @@ def build_session(master: str | None = None, app_name: str = "crashlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, also used by ``DataFrame.checkpoint``.
 
-    Raises when the session names none: a machine-local fallback would lose the
-    files when an executor or the driver host goes away.
+    A session on a cluster must name one: a machine-local fallback would lose the
+    files when an executor or the driver host goes away. A local session (one
+    machine by definition) without one gets a fresh scratch folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="crashlens-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
