@@ -55,14 +55,16 @@ def crashes_normalize(accepted: DataFrame, distinct_responses: bool = True) -> D
     the same value, and text fields are kept exactly as sent.
     """
     first = F.get(F.col("parsed.Results"), 0)
-    records = F.from_json(first, T.ArrayType(T.StringType()))
+    # The list is parsed as typed records in one pass; only a list holding something
+    # other than records falls back to parsing its elements one by one.
+    typed = F.from_json(first, T.ArrayType(S.CRASH_RECORD))
+    loose = F.transform(F.from_json(first, T.ArrayType(T.StringType())),
+                        lambda x: F.from_json(x, S.CRASH_RECORD))
     compact = _once(accepted.select(
-        "response_id", "state_code", "county_code", "fetched_at", records.alias("records")),
-        distinct_responses)
-    rows = compact.select("response_id", "state_code", "county_code", "fetched_at",
-                          F.explode("records").alias("rec_text"))
-    rec = F.from_json(F.col("rec_text"), S.CRASH_RECORD)
-    parsed = rows.select("response_id", "state_code", "county_code", "fetched_at", rec.alias("r"))
+        "response_id", "state_code", "county_code", "fetched_at",
+        F.coalesce(typed, loose).alias("records")), distinct_responses)
+    parsed = compact.select("response_id", "state_code", "county_code", "fetched_at",
+                            F.explode("records").alias("r"))
     r = {name: F.col(f"r.{name}") for name in S.CRASH_RENAMES}
     return parsed.select(
         "response_id", "state_code", "county_code", "fetched_at",

@@ -13,8 +13,14 @@ what the source needs:
 
 Each ``classify_*`` returns its input with two more columns: ``parsed``, the body
 parsed into the pruned shape of ``crashlens.schemas``, and ``reject_reason``,
-NULL for an accepted response. The body is parsed once; a cheaper probe parse
-runs only for bodies whose shape the typed parse could not take.
+NULL for an accepted response.
+
+The body is parsed exactly once. The parse is the output of a one-element
+generator, which Catalyst never inlines into later filters: were it an ordinary
+projection, the filter that keeps accepted responses would be pushed below it
+with the parse copied into its condition, and every body would be parsed twice.
+A cheaper probe parse runs only for bodies whose shape the typed parse could not
+take.
 """
 
 from __future__ import annotations
@@ -38,6 +44,14 @@ def _parse(body: Column, schema) -> tuple[Column, Column]:
     return parsed, ok
 
 
+def _parsed_once(payloads: DataFrame, schema) -> tuple[DataFrame, Column, Column]:
+    """``payloads`` with column ``_typed``: the body parsed once (see the module notes)."""
+    parse = F.from_json(F.col("body"), schema, _JSON_OPTIONS)
+    out = payloads.select("*", F.explode(F.array(parse)).alias("_typed"))
+    typed = F.col("_typed")
+    return out, typed, typed.isNotNull() & typed[S.CORRUPT].isNull()
+
+
 def _status_reason(status: Column) -> Column:
     return F.when(status.isNull() | (status != 200),
                   F.concat(F.lit("http status "), F.coalesce(status.cast("string"), F.lit("missing"))))
@@ -49,7 +63,7 @@ _ARRAY_MISSING = "a daily array is missing"
 
 
 def classify_weather(payloads: DataFrame) -> DataFrame:
-    parsed, typed_ok = _parse(F.col("body"), S.WEATHER_BODY)
+    payloads, parsed, typed_ok = _parsed_once(payloads, S.WEATHER_BODY)
     probe, probe_ok = _parse(F.col("body"), S.WEATHER_PROBE)
     daily = parsed["daily"]
     arrays = [daily[name] for name, _ in S.WEATHER_ARRAYS]
@@ -67,11 +81,11 @@ def classify_weather(payloads: DataFrame) -> DataFrame:
         .when(missing, F.lit(_ARRAY_MISSING))
         .when(unequal, F.lit("daily arrays differ in length"))
     )
-    return payloads.withColumns({"parsed": parsed, "reject_reason": reason})
+    return payloads.withColumns({"parsed": parsed, "reject_reason": reason}).drop("_typed")
 
 
 def classify_crash(payloads: DataFrame) -> DataFrame:
-    parsed, typed_ok = _parse(F.col("body"), S.CRASH_BODY)
+    payloads, parsed, typed_ok = _parsed_once(payloads, S.CRASH_BODY)
     probe, probe_ok = _parse(F.col("body"), S.CRASH_PROBE)
     reason = (
         _status_reason(F.col("status"))
@@ -79,11 +93,11 @@ def classify_crash(payloads: DataFrame) -> DataFrame:
         .when(~typed_ok, F.lit("no Results array"))
         .when(parsed["Results"].isNull(), F.lit("no Results array"))
     )
-    return payloads.withColumns({"parsed": parsed, "reject_reason": reason})
+    return payloads.withColumns({"parsed": parsed, "reject_reason": reason}).drop("_typed")
 
 
 def classify_detail(payloads: DataFrame) -> DataFrame:
-    parsed, typed_ok = _parse(F.col("body"), S.DETAIL_BODY)
+    payloads, parsed, typed_ok = _parsed_once(payloads, S.DETAIL_BODY)
     probe, probe_ok = _parse(F.col("body"), S.DETAIL_PROBE)
     count = F.when(typed_ok, parsed["Count"]).otherwise(probe["Count"])
     reason = (
@@ -95,11 +109,11 @@ def classify_detail(payloads: DataFrame) -> DataFrame:
     safe = F.when(typed_ok, parsed).otherwise(
         F.struct(count.alias("Count"), F.lit(None).cast(S.DETAIL_BODY["Results"].dataType).alias("Results"),
                  F.lit(None).cast("string").alias(S.CORRUPT)))
-    return payloads.withColumns({"parsed": safe, "reject_reason": reason})
+    return payloads.withColumns({"parsed": safe, "reject_reason": reason}).drop("_typed")
 
 
 def classify_sensor(payloads: DataFrame) -> DataFrame:
-    parsed, typed_ok = _parse(F.col("body"), S.SENSOR_BODY)
+    payloads, parsed, typed_ok = _parsed_once(payloads, S.SENSOR_BODY)
     probe, probe_ok = _parse(F.col("body"), S.SENSOR_PROBE)
     # Elements of an unexpected shape: parse them one by one, so that an odd element
     # gives a row of NULLs instead of spoiling the whole page.
@@ -113,7 +127,7 @@ def classify_sensor(payloads: DataFrame) -> DataFrame:
         .when(results.isNull(), F.lit("no results array"))
     )
     safe = F.struct(results.alias("results"))
-    return payloads.withColumns({"parsed": safe, "reject_reason": reason})
+    return payloads.withColumns({"parsed": safe, "reject_reason": reason}).drop("_typed")
 
 
 CLASSIFIERS = {
