@@ -10,17 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bare non-finite JSON tokens reach a string field with their quotes kept.
-_INFINITIES = {'"Infinity"': float("inf"), '"+Infinity"': float("inf"),
-               '"-Infinity"': float("-inf")}
-
-
 def as_double(text: Column) -> Column:
-    """A JSON number given as a number or as text, as a double; NaN and junk give NULL."""
-    value = text.try_cast("double")
-    for token, number in _INFINITIES.items():
-        value = F.when(text == F.lit(token), F.lit(number)).otherwise(value)
-    return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
+    """A JSON number given as a number or as text, as a double; NaN and junk give NULL.
+
+    Bare ``NaN``/``Infinity`` tokens reach a string field with quotes around them,
+    hence the trim; infinities are kept and NaN becomes NULL.
+    """
+    return F.nanvl(F.btrim(text, F.lit('"')).try_cast("double"), F.lit(None).cast("double"))
 
 
 def as_int(text: Column) -> Column:

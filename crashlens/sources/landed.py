@@ -19,21 +19,21 @@ def landed_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Landed service responses: few rows, large JSON bodies, parsed row by row.
+# Landed service responses: JSON bodies parsed row by row, so parsing is the costly step.
 PAYLOADS = {"weather_payloads", "crash_payloads", "detail_payloads", "sensor_pages"}
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one landed table, keeping only the columns the library reads.
 
-    A payload table whose scan yields fewer splits than the cluster has cores
-    (a few large bodies in one file) is spread over all cores before parsing;
-    a large table already scans in many splits and is left as it is.
+    A payload table stored in fewer files than the cluster has cores (a few files
+    of large bodies) is spread over all cores before its bodies are parsed; a large
+    table is stored in many files, scans in many splits and is left as it is.
     """
     df = spark.read.parquet(landed_path(folder, name)).select(*LANDED_COLUMNS[name])
     if name in PAYLOADS:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if len(df.inputFiles()) < cores:
             df = df.repartition(cores)
     return df
 
