@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -25,10 +26,16 @@ def poisson_fit(rows: DataFrame, label: str, features: Sequence[str],
     """
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
         rows.select(*[rows[c].cast("double").alias(c) for c in [label, *features]]))
-    model = GeneralizedLinearRegression(
-        family="poisson", link="log", regParam=0.0, fitIntercept=True, maxIter=max_iter,
-        tol=tol, labelCol=label, featuresCol="_features").fit(assembled)
-    n_rows = int(model.summary.numInstances)
+    # Every iteration passes over the training rows; keep them instead of recomputing
+    # their whole lineage each time (a lost block is rebuilt from lineage).
+    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = GeneralizedLinearRegression(
+            family="poisson", link="log", regParam=0.0, fitIntercept=True, maxIter=max_iter,
+            tol=tol, labelCol=label, featuresCol="_features").fit(assembled)
+        n_rows = int(model.summary.numInstances)
+    finally:
+        assembled.unpersist()
     terms = [("intercept", float(model.intercept), n_rows)]
     terms += [(name, float(value), n_rows) for name, value in zip(features, model.coefficients)]
     schema = T.StructType([T.StructField("term", T.StringType()),
