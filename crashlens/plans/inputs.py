@@ -65,22 +65,29 @@ class Inputs:
         return {"weather": self.weather_classified, "crash": self.crash_classified,
                 "detail": self.detail_classified, "sensor": self.sensor_classified}
 
+    # -- accepted responses --------------------------------------------------
+    def accepted(self, name: str, classify) -> DataFrame:
+        """Accepted responses of one source. Only status-200 rows can be accepted, so
+        that test reaches the Parquet scan and no error body is ever parsed."""
+        ok = self.landed(name).where(F.col("status") == 200)
+        return responses.accepted(classify(ok))
+
     # -- flattened responses -------------------------------------------------
     def weather_flat(self, distinct_responses: bool = True) -> DataFrame:
-        return flatten.weather_flatten(responses.accepted(self.weather_classified),
-                                       distinct_responses)
+        return flatten.weather_flatten(
+            self.accepted("weather_payloads", responses.classify_weather), distinct_responses)
 
     def crash_flat(self, distinct_responses: bool = True) -> DataFrame:
-        return flatten.crashes_normalize(responses.accepted(self.crash_classified),
-                                         distinct_responses)
+        return flatten.crashes_normalize(
+            self.accepted("crash_payloads", responses.classify_crash), distinct_responses)
 
     def detail_dates(self, distinct_responses: bool = True) -> DataFrame:
-        return flatten.case_dates_extract(responses.accepted(self.detail_classified),
-                                          distinct_responses)
+        return flatten.case_dates_extract(
+            self.accepted("detail_payloads", responses.classify_detail), distinct_responses)
 
     def ozone_flat(self, distinct_responses: bool = True) -> DataFrame:
-        return flatten.ozone_flatten(responses.accepted(self.sensor_classified),
-                                     distinct_responses)
+        return flatten.ozone_flatten(
+            self.accepted("sensor_pages", responses.classify_sensor), distinct_responses)
 
     # -- stored tables -------------------------------------------------------
     @cached_property
