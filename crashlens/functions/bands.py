@@ -33,7 +33,7 @@ PRECIP_BANDS = (
 )
 
 # Daily mean ozone bands in ppm: below 0.02 (negatives included), [0.02, 0.04), 0.04 and
-# above. The middle label reads "0.1-0.04" in the original reports and is kept as is.
+# above. The middle label reads "0.1-0.04" in the established reports and is kept as is.
 OZONE_BANDS = (
     Band("<0.02", high=0.02),
     Band("0.1-0.04", low=0.02, high=0.04),

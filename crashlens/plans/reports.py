@@ -1,6 +1,6 @@
 """Report jobs: crashes against the day's weather and ozone.
 
-The six reports of the original job (``crash_weather``, ``weather_crashes_by_day``,
+The six established reports (``crash_weather``, ``weather_crashes_by_day``,
 ``crashes_precip_freq`` and their ozone counterparts) plus per-area and
 distinct-day variants and the band labels themselves.
 """

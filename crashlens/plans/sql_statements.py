@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""SQL statements (DuckDB dialect) stating what each job returns.
 
 The files in ``sql/`` restate the jobs' rules over the landed tables, registered
 as views under their own names, in plain SQL: a second, independent statement of
@@ -14,11 +14,11 @@ SQL_DIR = Path(__file__).parent / "sql"
 SHARED = "stored_tables"
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED)
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The complete statement for one job: the shared definitions, then the job's query."""
     shared = (SQL_DIR / f"{SHARED}.sql").read_text()
     body = (SQL_DIR / f"{name}.sql").read_text()

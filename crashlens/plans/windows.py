@@ -1,6 +1,6 @@
 """Range and page selection over the stored tables.
 
-The original job asked the services for a trailing date range and for one fixed
+Fetching used to ask the services for a trailing date range and for one fixed
 page of sensor readings. Here the same selections run over everything landed:
 the date filters reach the scans, and paging numbers each sensor's days.
 """

@@ -92,7 +92,7 @@ SENSOR_BODY = T.StructType([
     T.StructField(CORRUPT, S),
 ])
 
-# Minimal shapes used only to judge whether a body is one JSON object and which
+# Minimal shapes used only to decide whether a body is one JSON object and which
 # top-level members it has, when the typed parse above rejected its shape.
 WEATHER_PROBE = _struct("error", "daily", corrupt=True)
 CRASH_PROBE = _struct("Results", corrupt=True)

@@ -78,7 +78,7 @@ def test_distinct_cases_estimate_within_five_percent(spark, odd):
     got = {(r.state_code, r.year): r.approx_cases
            for r in audits.distinct_cases_approx(spark, odd).collect()}
     con = duck_over(odd)
-    from crashlens.plans.reference_sql import SQL_DIR
+    from crashlens.plans.sql_statements import SQL_DIR
     shared = (SQL_DIR / "stored_tables.sql").read_text()
     exact = dict(((s, y), n) for s, y, n in con.execute(
         f"WITH {shared} SELECT state_code, year, count(DISTINCT state_case) FROM crash_flat "

@@ -7,7 +7,9 @@ import os
 import pytest
 
 from crashlens.plans import analysis, enrichment, ingest, reports
-from crashlens.plans.refresh import MissingSourceError, VIEW_NAMES, refresh, table_path
+from pyspark.sql.types import _parse_datatype_string
+
+from crashlens.plans.refresh import STORED, MissingSourceError, VIEW_NAMES, refresh, table_path
 from tests.compare import assert_same_rows
 from tests.landing import write_all
 
@@ -26,6 +28,10 @@ def test_refresh_writes_tables_registers_views_and_converges(spark, tiny, scratc
         assert_same_rows(expected, spark.sql(f"SELECT * FROM {view}").toPandas(),
                          ordered=view.endswith("_freq"))
     assert refresh(spark, tiny, warehouse) == first
+    for name, ddl in STORED.items():
+        written = spark.read.parquet(table_path(warehouse, name)).schema
+        declared = _parse_datatype_string(ddl)
+        assert [(f.name, f.dataType) for f in written] == [(f.name, f.dataType) for f in declared]
     assert_same_rows(enrichment.incremental_case_dates(spark, tiny).toPandas(),
                      spark.read.parquet(table_path(warehouse, "case_specifics")).toPandas())
 
