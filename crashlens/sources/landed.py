@@ -24,13 +24,14 @@ PAYLOADS = {"weather_payloads", "crash_payloads", "detail_payloads", "sensor_pag
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one landed table, keeping only the columns the library reads.
+    """Scan one landed table with its declared schema, keeping only the columns read.
 
     A payload table stored in fewer files than the cluster has cores (a few files
     of large bodies) is spread over all cores before its bodies are parsed; a large
     table is stored in many files, scans in many splits and is left as it is.
     """
-    df = spark.read.parquet(landed_path(folder, name)).select(*LANDED_COLUMNS[name])
+    df = (spark.read.schema(LANDED_DDL[name]).parquet(landed_path(folder, name))
+          .select(*LANDED_COLUMNS[name]))
     if name in PAYLOADS:
         cores = spark.sparkContext.defaultParallelism
         if len(df.inputFiles()) < cores:
@@ -41,7 +42,7 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Scan a stored table, or return an empty frame of the same shape if it does not exist."""
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(ddl).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
