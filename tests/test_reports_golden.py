@@ -130,3 +130,41 @@ def test_year_shift_clamps_leap_day(spark):
     from crashlens.functions.values import shift_years
     got = spark.range(1).select(shift_years(F.lit(D(2024, 2, 29)), -3).alias("d")).first().d
     assert got == D(2021, 2, 28)
+
+
+def _precip_label(x):
+    if x is None:
+        return None
+    if x == 0:
+        return "0mm"
+    if 0 < x < 2.5:
+        return "0mm-2.5mm"
+    if 2.5 <= x < 10:
+        return "2.5mm-10mm"
+    if 10 <= x < 20:
+        return "10mm-20mm"
+    if x >= 20:
+        return ">20mm"
+    return None
+
+
+def _ozone_label(x):
+    if x is None:
+        return None
+    if x < 0.02:
+        return "<0.02"
+    if x < 0.04:
+        return "0.1-0.04"
+    return ">0.04"
+
+
+def test_bands_equal_plain_rules_on_random_and_edge_values(spark):
+    import random
+    rng = random.Random(11)
+    values = [None, 0.0, -0.0, 2.5, 10.0, 20.0, 0.02, 0.04, -1.0, 1e-12, 19.999999, 0.0399999]
+    values += [rng.uniform(-5, 40) for _ in range(300)] + [rng.uniform(-0.01, 0.08) for _ in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", precip_band(F.col("x")).alias("p"), ozone_band(F.col("x")).alias("o")).collect()
+    for r in rows:
+        assert r.p == _precip_label(r.x), r
+        assert r.o == _ozone_label(r.x), r
