@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from crashlens.functions.values import date_from_text, date_text
 
 CRASH_COLUMNS = ["city", "county", "state", "fatals", "road_occurred", "vehicles"]
-STAT_COLUMNS = ["crash_count", "total_days", "crash_freq", "avg_fatals", "avg_vehicles_involved"]
 
 
 def dated_crashes(crashes: DataFrame, case_dates: DataFrame) -> DataFrame:

@@ -57,8 +57,8 @@ CRASH_RECORD_FIELDS = [
 ]
 CRASH_RECORD = _struct(*CRASH_RECORD_FIELDS)
 
-# Crash record fields that are dropped, and the rename map for the rest.
-CRASH_DROPPED = ["CITY", "COUNTY", "STATE", "TWAY_ID2", "VE_FORMS"]
+# Rename map of the crash record fields that are kept; CITY, COUNTY, STATE, TWAY_ID2 and
+# VE_FORMS are dropped.
 CRASH_RENAMES = {
     "CITYNAME": "city",
     "COUNTYNAME": "county",

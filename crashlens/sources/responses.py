@@ -35,9 +35,6 @@ from crashlens import schemas as S
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": S.CORRUPT, "mode": "PERMISSIVE"}
 
-REJECT_COLUMNS = ["source", "response_id", "status", "reason"]
-
-
 def _parse(body: Column, schema) -> tuple[Column, Column]:
     parsed = F.from_json(body, schema, _JSON_OPTIONS)
     ok = parsed.isNotNull() & parsed[S.CORRUPT].isNull()
@@ -130,13 +127,6 @@ def classify_sensor(payloads: DataFrame) -> DataFrame:
     return payloads.withColumns({"parsed": safe, "reject_reason": reason}).drop("_typed")
 
 
-CLASSIFIERS = {
-    "weather": classify_weather,
-    "crash": classify_crash,
-    "detail": classify_detail,
-    "sensor": classify_sensor,
-}
-
 
 def accepted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reject_reason").isNull())

@@ -69,3 +69,14 @@ def test_stream_quarantines_rejects(spark, tiny, scratch):
     got = quarantine(spark, store).toPandas()
     expected = ingest.response_rejects(spark, scratch).where("source = 'weather'").toPandas()
     assert_same_rows(expected, got)
+
+
+@pytest.mark.parametrize("job,batch,streamed", [
+    (weather_store_stream, ingest.weather_latest, "weather_payloads"),
+    (crash_store_stream, ingest.crash_latest, "crash_payloads"),
+])
+def test_stream_on_odd_tables_equals_batch(spark, odd, scratch, job, batch, streamed):
+    land_rest = _land(odd, scratch, streamed, parts=3, first=1)
+    land_rest()
+    result = job(spark, scratch, store=f"{scratch}/store", max_files_per_trigger=2).toPandas()
+    assert_same_rows(batch(spark, scratch).toPandas(), result)
