@@ -49,6 +49,12 @@ def _parsed_once(payloads: DataFrame, schema) -> tuple[DataFrame, Column, Column
     return out, typed, typed.isNotNull() & typed[S.CORRUPT].isNull()
 
 
+def _trailing_text(body: Column) -> Column:
+    """True when something other than whitespace follows the closing brace: the JSON
+    reader stops after the first value, so ``{...} junk`` would otherwise pass."""
+    return ~body.rlike(r"\}\s*\z")
+
+
 def _status_reason(status: Column) -> Column:
     return F.when(status.isNull() | (status != 200),
                   F.concat(F.lit("http status "), F.coalesce(status.cast("string"), F.lit("missing"))))
@@ -70,6 +76,7 @@ def classify_weather(payloads: DataFrame) -> DataFrame:
     reason = (
         _status_reason(F.col("status"))
         .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
+        .when(_trailing_text(F.col("body")), F.lit(_NOT_OBJECT))
         .when(typed_ok & parsed["error"].isNotNull(), F.lit("service error"))
         .when(~typed_ok & probe["error"].isNotNull(), F.lit("service error"))
         .when(~typed_ok & probe["daily"].isNull(), F.lit("no daily member"))
@@ -87,6 +94,7 @@ def classify_crash(payloads: DataFrame) -> DataFrame:
     reason = (
         _status_reason(F.col("status"))
         .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
+        .when(_trailing_text(F.col("body")), F.lit(_NOT_OBJECT))
         .when(~typed_ok, F.lit("no Results array"))
         .when(parsed["Results"].isNull(), F.lit("no Results array"))
     )
@@ -100,6 +108,7 @@ def classify_detail(payloads: DataFrame) -> DataFrame:
     reason = (
         _status_reason(F.col("status"))
         .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
+        .when(_trailing_text(F.col("body")), F.lit(_NOT_OBJECT))
         .when(count.isNull(), F.lit("no Count member"))
     )
     # A body whose results have an unexpected shape keeps its Count but no results.
@@ -121,6 +130,7 @@ def classify_sensor(payloads: DataFrame) -> DataFrame:
     reason = (
         _status_reason(F.col("status"))
         .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
+        .when(_trailing_text(F.col("body")), F.lit(_NOT_OBJECT))
         .when(results.isNull(), F.lit("no results array"))
     )
     safe = F.struct(results.alias("results"))

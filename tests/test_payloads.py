@@ -47,6 +47,8 @@ WEATHER = [
     _wrow(7, at(2), 504, "<html><body>upstream unavailable</body></html>"),
     _wrow(8, at(2), 200, "[1, 2, 3]"),
     _wrow(9, at(2), 200, body({"latitude": 1.0})),
+    _wrow(10, at(2), 200, _weather(["2021-01-09"], [1.0], [1.0], [0.0], [0.0], [0.0]) + " junk"),
+    _wrow(11, at(2), 200, _weather(["2021-01-09"], [1.0], [1.0], [0.0], [0.0], [0.0]) + "\n "),
 ]
 WEATHER.append(dict(WEATHER[0]))  # the same response landed twice
 
@@ -133,7 +135,8 @@ def test_rejects_cover_every_bad_response(spark, landed):
     rows = {(r.source, r.response_id): (r.status, r.reason)
             for r in ingest.response_rejects(spark, landed).collect()}
     assert set(rows) == {("weather", 3), ("weather", 4), ("weather", 5), ("weather", 6),
-                         ("weather", 7), ("weather", 8), ("weather", 9), ("crash", 15),
+                         ("weather", 7), ("weather", 8), ("weather", 9), ("weather", 10),
+                         ("crash", 15),
                          ("crash", 16), ("crash", 17), ("detail", 25), ("detail", 26),
                          ("sensor", 32)}
     assert rows[("weather", 3)][1] == "daily arrays differ in length"
@@ -142,6 +145,7 @@ def test_rejects_cover_every_bad_response(spark, landed):
     assert rows[("weather", 6)][1] == "body is not one JSON object"
     assert rows[("weather", 8)][1] == "body is not one JSON object"
     assert rows[("weather", 9)][1] == "no daily member"
+    assert rows[("weather", 10)][1] == "body is not one JSON object"
     assert rows[("crash", 17)][1] == "no Results array"
     assert rows[("detail", 26)][1] == "no Count member"
 
@@ -149,7 +153,8 @@ def test_rejects_cover_every_bad_response(spark, landed):
 def test_weather_flatten_types_every_position_once(spark, landed):
     rows = ingest.weather_flatten(spark, landed).orderBy("response_id", "date").collect()
     assert [(r.response_id, r.date) for r in rows] == [
-        (1, None), (1, dt.date(2021, 1, 1)), (1, dt.date(2021, 1, 2)), (2, dt.date(2021, 1, 1))]
+        (1, None), (1, dt.date(2021, 1, 1)), (1, dt.date(2021, 1, 2)), (2, dt.date(2021, 1, 1)),
+        (11, dt.date(2021, 1, 9))]
     first = {r.date: r for r in rows if r.response_id == 1}
     assert first[dt.date(2021, 1, 2)].temp_max_F is None
     assert first[None].temp_min_F is None and first[None].precip_sum is None
@@ -159,7 +164,7 @@ def test_weather_flatten_types_every_position_once(spark, landed):
 
 def test_weather_latest_takes_the_latest_fetch(spark, landed):
     rows = {r.date: r for r in ingest.weather_latest(spark, landed).collect()}
-    assert set(rows) == {dt.date(2021, 1, 1), dt.date(2021, 1, 2)}
+    assert set(rows) == {dt.date(2021, 1, 1), dt.date(2021, 1, 2), dt.date(2021, 1, 9)}
     assert rows[dt.date(2021, 1, 1)].temp_max_F == 55.0
 
 
