@@ -137,7 +137,6 @@ def classify_sensor(payloads: DataFrame) -> DataFrame:
     return payloads.withColumns({"parsed": safe, "reject_reason": reason}).drop("_typed")
 
 
-
 def accepted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reject_reason").isNull())
 
