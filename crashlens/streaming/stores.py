@@ -44,9 +44,15 @@ def _quarantine_batch(classified: DataFrame, source: str, store: str, batch_id:
     U.write_batch(responses.rejects(classified, source), U.quarantine_path(store), batch_id)
 
 
+# Batches between two compactions of a store's log.
+COMPACT_EVERY = 20
+
+
 def _upsert_stream(spark: SparkSession, folder: str, name: str, source: str, classify,
-                   candidates, store: str, max_files_per_trigger: int | None) -> None:
+                   candidates, store: str, max_files_per_trigger: int | None,
+                   spec: tuple[list[str], list[str], str], compact_every: int | None) -> None:
     stream = read_landed_stream(spark, folder, name, max_files_per_trigger)
+    keys, values, ddl = spec
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = classify(batch).persist()
@@ -55,12 +61,15 @@ def _upsert_stream(spark: SparkSession, folder: str, name: str, source: str, cla
             U.write_batch(candidates(responses.accepted(classified)), U.log_path(store), batch_id)
         finally:
             classified.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            U.compact(spark, store, keys, values, ddl, upto=batch_id)
 
     U.run_until_caught_up(stream, handle, f"{store}/checkpoint")
 
 
 def weather_store_stream(spark: SparkSession, folder: str, store: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         compact_every: int | None = COMPACT_EVERY) -> DataFrame:
     """Keep the stored daily weather table current as weather responses land."""
     store = store or work_path(spark, "weather-store")
 
@@ -69,12 +78,14 @@ def weather_store_stream(spark: SparkSession, folder: str, store: str | None = N
         return U.batch_candidates(flat.where(F.col("date").isNotNull()), WEATHER_KEYS, WEATHER_VALUES)
 
     _upsert_stream(spark, folder, "weather_payloads", "weather", responses.classify_weather,
-                   candidates, store, max_files_per_trigger)
+                   candidates, store, max_files_per_trigger,
+                   (WEATHER_KEYS, WEATHER_VALUES, WEATHER_LOG), compact_every)
     return U.merged(spark, store, WEATHER_KEYS, WEATHER_VALUES, WEATHER_LOG)
 
 
 def crash_store_stream(spark: SparkSession, folder: str, store: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int | None = COMPACT_EVERY) -> DataFrame:
     """Keep the stored crash table current as crash lists land, upserting by case and year."""
     store = store or work_path(spark, "crash-store")
 
@@ -84,7 +95,8 @@ def crash_store_stream(spark: SparkSession, folder: str, store: str | None = Non
         return U.batch_candidates(rows, CRASH_KEYS, CRASH_VALUES)
 
     _upsert_stream(spark, folder, "crash_payloads", "crash", responses.classify_crash,
-                   candidates, store, max_files_per_trigger)
+                   candidates, store, max_files_per_trigger,
+                   (CRASH_KEYS, CRASH_VALUES, CRASH_LOG), compact_every)
     current = U.merged(spark, store, CRASH_KEYS, CRASH_VALUES, CRASH_LOG)
     areas = Inputs(spark, folder).areas
     joined = current.join(latest.area_of_county(areas), ["state_code", "county_code"], "left")
@@ -94,7 +106,8 @@ def crash_store_stream(spark: SparkSession, folder: str, store: str | None = Non
 
 
 def case_dates_stream(spark: SparkSession, folder: str, store: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      compact_every: int | None = COMPACT_EVERY) -> DataFrame:
     """Add released crash dates to the case-date store as detail lookups land.
 
     The cases to resolve are fixed when the stream starts: crashes whose number
@@ -114,7 +127,8 @@ def case_dates_stream(spark: SparkSession, folder: str, store: str | None = None
         return U.batch_candidates(matched, DATE_KEYS, DATE_VALUES)
 
     _upsert_stream(spark, folder, "detail_payloads", "detail", responses.classify_detail,
-                   candidates, store, max_files_per_trigger)
+                   candidates, store, max_files_per_trigger,
+                   (DATE_KEYS, DATE_VALUES, DATE_LOG), compact_every)
     new_rows = U.merged(spark, store, DATE_KEYS, DATE_VALUES, DATE_LOG)
     return inputs.case_cache.select("state_case", "year", "month", "day").unionByName(
         new_rows.select("state_case", "year", "month", "day"))

@@ -1,18 +1,23 @@
 """An upsert store for Structured Streaming: an append-only log merged on read.
 
 Each micro-batch reduces its rows to one candidate per key (the batch's latest
-fetch) and writes them to ``<store>/log/batch_id=<id>``, replacing whatever an
-earlier attempt of the same batch wrote. The stream's checkpoint records which
-files every batch id covers, so a restart replays exactly the unfinished batch
-and the store never holds a batch twice. Reading the store keeps, per key, the
-candidate with the latest ``fetched_at`` (ties to the larger ``response_id``), so
-arrival order does not matter: an old response that lands late never replaces a
-newer version. Writes cost one batch; the merge is a grouped aggregate at read
-time, combined map-side like every latest-version merge of the library.
+fetch) and appends them to ``<store>/log/batch_id=<id>/attempt=<uuid>``. Nothing
+is ever overwritten or deleted: a batch replayed after a failure appends the
+same candidates again, and since the merge keeps one winner per key, repeated
+candidates change nothing. Reading the store keeps, per key, the candidate with
+the latest ``fetched_at`` (ties to the larger ``response_id``), so arrival order
+does not matter: an old response that lands late never replaces a newer version.
+
+Compaction keeps reads bounded as the log grows. Every few batches the current
+table is written as a snapshot ``<store>/base/upto=<id>/attempt=<uuid>``, and a row
+``(upto, attempt)`` is appended to ``<store>/base_pointer`` once the snapshot is
+complete. A read merges the newest snapshot with the log batches after it only;
+the batch id is a partition column, so older batches are pruned, not scanned.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +26,8 @@ from pyspark.sql import functions as F
 from crashlens.operators.latest import ORDER, latest_per_key
 from crashlens.sources.landed import read_or_empty
 
+POINTER_DDL = "upto bigint, attempt string"
+
 
 def log_path(store: str) -> str:
     return f"{store}/log"
@@ -30,9 +37,17 @@ def quarantine_path(store: str) -> str:
     return f"{store}/quarantine"
 
 
+def base_path(store: str) -> str:
+    return f"{store}/base"
+
+
+def pointer_path(store: str) -> str:
+    return f"{store}/base_pointer"
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder; a retried batch replaces its earlier output."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Append one micro-batch's rows under its batch id, in a folder of this attempt's own."""
+    df.write.mode("append").parquet(f"{folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def batch_candidates(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -40,15 +55,43 @@ def batch_candidates(rows: DataFrame, keys: Sequence[str], values: Sequence[str]
     return latest_per_key(rows, keys, values, keep_order=True)
 
 
-def read_log(spark: SparkSession, store: str, ddl: str) -> DataFrame:
-    """All candidates written so far (empty before the first batch)."""
-    return read_or_empty(spark, log_path(store), ddl)
+def _columns(ddl: str) -> list[str]:
+    return [part.split()[0] for part in ddl.split(",")]
+
+
+def latest_snapshot(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """``(upto, attempt)`` of the newest complete snapshot, if any (the pointer table is tiny)."""
+    pointer = read_or_empty(spark, pointer_path(store), POINTER_DDL)
+    row = pointer.orderBy(F.desc("upto"), F.asc("attempt")).first()
+    return (int(row.upto), row.attempt) if row else None
+
+
+def candidates(spark: SparkSession, store: str, ddl: str) -> DataFrame:
+    """Every candidate the current table depends on: the newest snapshot and the batches after it."""
+    log = read_or_empty(spark, log_path(store), f"{ddl}, batch_id bigint, attempt string")
+    snapshot = latest_snapshot(spark, store)
+    if snapshot is None:
+        return log.select(*_columns(ddl))
+    upto, attempt = snapshot
+    base = spark.read.schema(ddl).parquet(f"{base_path(store)}/upto={upto}/attempt={attempt}")
+    recent = log.where(F.col("batch_id") > upto).select(*_columns(ddl))
+    return base.select(*_columns(ddl)).unionByName(recent)
 
 
 def merged(spark: SparkSession, store: str, keys: Sequence[str], values: Sequence[str],
            ddl: str) -> DataFrame:
-    """The current table: the latest candidate of every key across all batches."""
-    return latest_per_key(read_log(spark, store, ddl), keys, values)
+    """The current table: the latest candidate of every key."""
+    return latest_per_key(candidates(spark, store, ddl), keys, values)
+
+
+def compact(spark: SparkSession, store: str, keys: Sequence[str], values: Sequence[str],
+            ddl: str, upto: int) -> None:
+    """Write the current table (as of batch ``upto``) as a snapshot, then publish it."""
+    attempt = uuid.uuid4().hex
+    current = latest_per_key(candidates(spark, store, ddl), keys, values, keep_order=True)
+    current.write.mode("append").parquet(f"{base_path(store)}/upto={upto}/attempt={attempt}")
+    spark.createDataFrame([(upto, attempt)], POINTER_DDL).coalesce(1).write.mode(
+        "append").parquet(pointer_path(store))
 
 
 def run_until_caught_up(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None],
@@ -73,5 +116,4 @@ def quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Rejected responses recorded by the stream, once per (source, response_id)."""
     rows = read_or_empty(spark, quarantine_path(store),
                          "source string, response_id bigint, status int, reason string")
-    return rows.dropDuplicates(["source", "response_id"]).select(
-        "source", "response_id", "status", F.col("reason"))
+    return rows.dropDuplicates(["source", "response_id"])

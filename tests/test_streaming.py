@@ -18,6 +18,7 @@ import pytest
 
 from crashlens.plans import enrichment, ingest
 from crashlens.streaming.stores import case_dates_stream, crash_store_stream, weather_store_stream
+from crashlens.streaming.upsert_log import latest_snapshot
 from tests.compare import assert_same_rows
 
 STATIC = ["areas", "air_sensors", "case_cache", "weather_payloads", "crash_payloads",
@@ -50,15 +51,17 @@ def _land(src: str, dst: str, streamed: str, parts: int, first: int) -> callable
     (case_dates_stream, enrichment.incremental_case_dates, "detail_payloads"),
 ])
 def test_stream_resumes_and_equals_batch(spark, tiny, scratch, job, batch, streamed):
-    land_rest = _land(tiny, scratch, streamed, parts=4, first=2)
+    land_rest = _land(tiny, scratch, streamed, parts=5, first=2)
     store = f"{scratch}/store"
-    job(spark, scratch, store=store, max_files_per_trigger=1)
+    job(spark, scratch, store=store, max_files_per_trigger=1, compact_every=3)
     land_rest()
-    result = job(spark, scratch, store=store, max_files_per_trigger=1).toPandas()
+    result = job(spark, scratch, store=store, max_files_per_trigger=1, compact_every=3).toPandas()
     expected = batch(spark, scratch).toPandas()
     assert_same_rows(expected, result)
     batches = sorted(p.name for p in Path(f"{store}/log").glob("batch_id=*"))
-    assert len(batches) == 4
+    assert len(batches) == 5
+    # Batch 2 closed a compaction; reads start from that snapshot.
+    assert latest_snapshot(spark, store)[0] == 2
 
 
 def test_stream_quarantines_rejects(spark, tiny, scratch):
@@ -80,3 +83,22 @@ def test_stream_on_odd_tables_equals_batch(spark, odd, scratch, job, batch, stre
     land_rest()
     result = job(spark, scratch, store=f"{scratch}/store", max_files_per_trigger=2).toPandas()
     assert_same_rows(batch(spark, scratch).toPandas(), result)
+
+
+def test_replayed_batch_and_compaction_change_nothing(spark, scratch):
+    import datetime as dt
+
+    from crashlens.streaming import upsert_log as U
+
+    ddl = U.candidate_ddl("k int", "v double")
+    t = dt.datetime(2024, 1, 1)
+    first = spark.createDataFrame([(1, t, 10, 1.0), (2, t, 11, 2.0)], ddl)
+    later = spark.createDataFrame([(1, t + dt.timedelta(hours=1), 12, 3.0),
+                                   (2, t - dt.timedelta(hours=1), 13, 9.0)], ddl)
+    store = f"{scratch}/store"
+    U.write_batch(first, U.log_path(store), 0)
+    U.write_batch(first, U.log_path(store), 0)  # the same batch again, as after a failure
+    U.compact(spark, store, ["k"], ["v"], ddl, upto=0)
+    U.write_batch(later, U.log_path(store), 1)
+    got = {r.k: r.v for r in U.merged(spark, store, ["k"], ["v"], ddl).collect()}
+    assert got == {1: 3.0, 2: 2.0}
