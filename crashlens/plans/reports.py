@@ -76,6 +76,12 @@ def area_ozone_freq(spark: SparkSession, folder: str) -> DataFrame:
     return C.condition_frequency(banded, OZONE_LABEL, by=["area_id"])
 
 
+def precip_freq_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The precipitation-band report per area and calendar year of the weather day."""
+    banded = _precip_banded(Inputs(spark, folder)).withColumn("year", F.year("date"))
+    return C.condition_frequency(banded, PRECIP_LABEL, by=["area_id", "year"])
+
+
 def precip_freq_distinct_days(spark: SparkSession, folder: str) -> DataFrame:
     """Precipitation bands with crashes per distinct area-day."""
     return C.frequency_per_distinct_day(_precip_banded(Inputs(spark, folder)), PRECIP_LABEL)
