@@ -7,7 +7,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from crashlens.operators.nearest import nearest
 from crashlens.operators.regression import poisson_fit

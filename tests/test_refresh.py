@@ -5,10 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
-
-from crashlens.plans import analysis, enrichment, ingest, reports
 from pyspark.sql.types import _parse_datatype_string
 
+from crashlens.plans import enrichment, ingest, reports
 from crashlens.plans.refresh import STORED, MissingSourceError, VIEW_NAMES, refresh, table_path
 from tests.compare import assert_same_rows
 from tests.landing import write_all
