@@ -11,7 +11,6 @@ import json
 import math
 import random
 
-
 from crashlens.operators.flatten import weather_flatten
 from crashlens.operators.latest import latest_per_key
 from crashlens.sources import responses
