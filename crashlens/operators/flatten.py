@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crashlens import schemas as S
 from crashlens.functions.values import as_double, as_int, as_integer_text, two_digit
@@ -54,15 +53,9 @@ def crashes_normalize(accepted: DataFrame, distinct_responses: bool = True) -> D
     the other ten are renamed; numbers given as JSON text or as JSON numbers give
     the same value, and text fields are kept exactly as sent.
     """
-    first = F.get(F.col("parsed.Results"), 0)
-    # The list is parsed as typed records in one pass; only a list holding something
-    # other than records falls back to parsing its elements one by one.
-    typed = F.from_json(first, T.ArrayType(S.CRASH_RECORD))
-    loose = F.transform(F.from_json(first, T.ArrayType(T.StringType())),
-                        lambda x: F.from_json(x, S.CRASH_RECORD))
     compact = _once(accepted.select(
         "response_id", "state_code", "county_code", "fetched_at",
-        F.coalesce(typed, loose).alias("records")), distinct_responses)
+        F.col("parsed.records").alias("records")), distinct_responses)
     parsed = compact.select("response_id", "state_code", "county_code", "fetched_at",
                             F.explode("records").alias("r"))
     r = {name: F.col(f"r.{name}") for name in S.CRASH_RENAMES}

@@ -44,12 +44,6 @@ WEATHER_BODY = T.StructType([
     T.StructField(CORRUPT, S),
 ])
 
-# Crash list: only the list of inner lists is parsed here; the first inner list is
-# parsed record by record so that junk in a later list cannot spoil the response.
-CRASH_BODY = T.StructType([
-    T.StructField("Results", T.ArrayType(S)),
-    T.StructField(CORRUPT, S),
-])
 CRASH_RECORD_FIELDS = [
     "CITY", "CITYNAME", "COUNTY", "COUNTYNAME", "CaseYear", "FATALS", "LATITUDE",
     "LONGITUD", "STATE", "STATENAME", "ST_CASE", "TOTALVEHICLES", "TWAY_ID",
@@ -57,6 +51,14 @@ CRASH_RECORD_FIELDS = [
 ]
 CRASH_RECORD = _struct(*CRASH_RECORD_FIELDS)
 
+# Crash list: all inner lists parsed as records in one pass. A body whose later lists
+# hold something other than records fails this shape and is parsed again loosely
+# (see ``sources.responses.classify_crash``), so junk there cannot spoil the response.
+CRASH_BODY = T.StructType([
+    T.StructField("Results", T.ArrayType(T.ArrayType(CRASH_RECORD))),
+    T.StructField(CORRUPT, S),
+])
+
 # Rename map of the crash record fields that are kept; CITY, COUNTY, STATE, TWAY_ID2 and
 # VE_FORMS are dropped.
 CRASH_RENAMES = {

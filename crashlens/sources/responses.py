@@ -89,16 +89,26 @@ def classify_weather(payloads: DataFrame) -> DataFrame:
 
 
 def classify_crash(payloads: DataFrame) -> DataFrame:
+    """``parsed.records`` holds the typed records of the first inner list of ``Results``."""
     payloads, parsed, typed_ok = _parsed_once(payloads, S.CRASH_BODY)
     probe, probe_ok = _parse(F.col("body"), S.CRASH_PROBE)
+    # Loose path, for bodies the typed shape did not fit: split Results into raw lists,
+    # then read the first list as records, or record by record if it holds other values.
+    lists = F.from_json(probe["Results"], T.ArrayType(T.StringType()))
+    first = F.get(lists, 0)
+    loose = F.coalesce(F.from_json(first, T.ArrayType(S.CRASH_RECORD)),
+                       F.transform(F.from_json(first, T.ArrayType(T.StringType())),
+                                   lambda x: F.from_json(x, S.CRASH_RECORD)))
+    has_results = F.when(typed_ok, parsed["Results"].isNotNull()).otherwise(lists.isNotNull())
+    records = F.when(typed_ok, F.get(parsed["Results"], 0)).otherwise(loose)
     reason = (
         _status_reason(F.col("status"))
         .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
         .when(_trailing_text(F.col("body")), F.lit(_NOT_OBJECT))
-        .when(~typed_ok, F.lit("no Results array"))
-        .when(parsed["Results"].isNull(), F.lit("no Results array"))
+        .when(~has_results, F.lit("no Results array"))
     )
-    return payloads.withColumns({"parsed": parsed, "reject_reason": reason}).drop("_typed")
+    safe = F.struct(records.alias("records"))
+    return payloads.withColumns({"parsed": safe, "reject_reason": reason}).drop("_typed")
 
 
 def classify_detail(payloads: DataFrame) -> DataFrame:
