@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from crashlens import schemas as S
 from crashlens.operators import enrich, flatten, latest
@@ -50,7 +51,8 @@ COMPACT_EVERY = 20
 
 def _upsert_stream(spark: SparkSession, folder: str, name: str, source: str, classify,
                    candidates, store: str, max_files_per_trigger: int | None,
-                   spec: tuple[list[str], list[str], str], compact_every: int | None) -> None:
+                   spec: tuple[list[str], list[str], str], compact_every: int | None,
+                   every: str | None = None) -> StreamingQuery | None:
     stream = read_landed_stream(spark, folder, name, max_files_per_trigger)
     keys, values, ddl = spec
 
@@ -64,7 +66,10 @@ def _upsert_stream(spark: SparkSession, folder: str, name: str, source: str, cla
         if compact_every and (batch_id + 1) % compact_every == 0:
             U.compact(spark, store, keys, values, ddl, upto=batch_id)
 
+    if every:
+        return U.start(stream, handle, f"{store}/checkpoint", every)
     U.run_until_caught_up(stream, handle, f"{store}/checkpoint")
+    return None
 
 
 def weather_store_stream(spark: SparkSession, folder: str, store: str | None = None,
@@ -132,3 +137,20 @@ def case_dates_stream(spark: SparkSession, folder: str, store: str | None = None
     new_rows = U.merged(spark, store, DATE_KEYS, DATE_VALUES, DATE_LOG)
     return inputs.case_cache.select("state_case", "year", "month", "day").unionByName(
         new_rows.select("state_case", "year", "month", "day"))
+
+
+def start_weather_store(spark: SparkSession, folder: str, store: str, every: str = "1 minute",
+                        compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Run the weather upsert continuously; read the table with ``read_weather_store``."""
+    def candidates(accepted: DataFrame) -> DataFrame:
+        flat = flatten.weather_flatten(accepted, distinct_responses=False)
+        return U.batch_candidates(flat.where(F.col("date").isNotNull()), WEATHER_KEYS, WEATHER_VALUES)
+
+    return _upsert_stream(spark, folder, "weather_payloads", "weather", responses.classify_weather,
+                          candidates, store, None, (WEATHER_KEYS, WEATHER_VALUES, WEATHER_LOG),
+                          compact_every, every)
+
+
+def read_weather_store(spark: SparkSession, store: str) -> DataFrame:
+    """The current weather table of a store kept by ``start_weather_store``."""
+    return U.merged(spark, store, WEATHER_KEYS, WEATHER_VALUES, WEATHER_LOG)

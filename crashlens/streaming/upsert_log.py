@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.operators.latest import ORDER, latest_per_key
 from crashlens.sources.landed import read_or_empty
@@ -94,17 +95,22 @@ def compact(spark: SparkSession, store: str, keys: Sequence[str], values: Sequen
         "append").parquet(pointer_path(store))
 
 
+def start(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str,
+          every: str | None = None) -> StreamingQuery:
+    """Start the upsert. With ``every`` (e.g. ``"1 minute"``) it keeps running and takes new
+    landings at that interval; without, it processes what has landed so far and stops.
+    Progress is kept in ``checkpoint``; starting again resumes after the last finished batch.
+    """
+    writer = (stream.writeStream.foreachBatch(handle_batch)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_until_caught_up(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None],
                         checkpoint: str) -> None:
-    """Process everything landed so far, then stop; progress is kept in ``checkpoint``.
-
-    Starting again with the same checkpoint resumes after the last finished batch.
-    """
-    query = (stream.writeStream.foreachBatch(handle_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    """Process everything landed so far, then stop."""
+    start(stream, handle_batch, checkpoint).awaitTermination()
 
 
 def candidate_ddl(keys_ddl: str, values_ddl: str) -> str:

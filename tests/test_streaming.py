@@ -101,3 +101,19 @@ def test_replayed_batch_and_compaction_change_nothing(spark, scratch):
     U.write_batch(later, U.log_path(store), 1)
     got = {r.k: r.v for r in U.merged(spark, store, ["k"], ["v"], ddl).collect()}
     assert got == {1: 3.0, 2: 2.0}
+
+
+def test_continuous_weather_store_takes_new_landings(spark, tiny, scratch):
+    from crashlens.streaming.stores import read_weather_store, start_weather_store
+
+    land_rest = _land(tiny, scratch, "weather_payloads", parts=2, first=1)
+    store = f"{scratch}/store"
+    query = start_weather_store(spark, scratch, store, every="1 second")
+    try:
+        query.processAllAvailable()
+        land_rest()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(ingest.weather_latest(spark, scratch).toPandas(),
+                     read_weather_store(spark, store).toPandas())
