@@ -1,14 +1,19 @@
 """Streaming versions of the stored-table upserts.
 
-Each job watches one landed source, validates and flattens every micro-batch,
+Each store watches one landed source, validates and flattens every micro-batch,
 quarantines rejected responses, and upserts the batch into its store (see
-``crashlens.streaming.upsert_log``). Run with the same ``store`` again, a job
-resumes from its checkpoint; the merged table it returns equals the batch job's
-table over the same landed rows, whatever order they arrived in.
+``crashlens.streaming.upsert_log``). A store runs either until it has caught up
+with what has landed (``weather_store_stream``, ``crash_store_stream``,
+``case_dates_stream``) or continuously (``start_store``). Started again on the same
+store it resumes from its checkpoint, and its table equals the batch job's table
+over the same landed rows, whatever order they arrived in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,50 +26,90 @@ from crashlens.sources import responses
 from crashlens.sources.landed import read_landed_stream
 from crashlens.streaming import upsert_log as U
 
-WEATHER_KEYS = ["area_id", "date"]
-WEATHER_VALUES = ["latitude", "longitude", *S.WEATHER_MEASURES]
-WEATHER_LOG = U.candidate_ddl(
-    "area_id bigint, date date",
-    "latitude double, longitude double, temp_max_F double, temp_min_F double, "
-    "precip_sum double, rain_sum double, snowfall_sum double")
-
-CRASH_KEYS = ["state_case", "year"]
-CRASH_VALUES = ["state_code", "county_code", "city", "county", "fatals", "latitude",
-                "longitude", "state", "vehicles", "road_occurred"]
-CRASH_LOG = U.candidate_ddl(
-    "state_case string, year int",
-    "state_code int, county_code int, city string, county string, fatals int, "
-    "latitude double, longitude double, state string, vehicles int, road_occurred string")
-
-DATE_KEYS = ["state_case"]
-DATE_VALUES = ["year", "month", "day"]
-DATE_LOG = U.candidate_ddl("state_case string", "year int, month string, day string")
-
-
-def _quarantine_batch(classified: DataFrame, source: str, store: str, batch_id: int) -> None:
-    U.write_batch(responses.rejects(classified, source), U.quarantine_path(store), batch_id)
-
-
 # Batches between two compactions of a store's log.
 COMPACT_EVERY = 20
 
-
-def _upsert_stream(spark: SparkSession, folder: str, name: str, source: str, classify,
-                   candidates, store: str, max_files_per_trigger: int | None,
-                   spec: tuple[list[str], list[str], str], compact_every: int | None,
-                   every: str | None = None) -> StreamingQuery | None:
-    stream = read_landed_stream(spark, folder, name, max_files_per_trigger)
-    keys, values, ddl = spec
+CRASH_COLUMNS = ["state_case", "year", "area_id", "state_code", "county_code", "city", "county",
+                 "fatals", "latitude", "longitude", "state", "vehicles", "road_occurred"]
+
+
+@dataclass(frozen=True)
+class StoreKind:
+    landed: str
+    source: str
+    classify: Callable[[DataFrame], DataFrame]
+    keys: list[str]
+    values: list[str]
+    ddl: str
+
+
+KINDS = {
+    "weather": StoreKind(
+        "weather_payloads", "weather", responses.classify_weather, ["area_id", "date"],
+        ["latitude", "longitude", *S.WEATHER_MEASURES],
+        U.candidate_ddl("area_id bigint, date date",
+                        "latitude double, longitude double, temp_max_F double, "
+                        "temp_min_F double, precip_sum double, rain_sum double, "
+                        "snowfall_sum double")),
+    "crashes": StoreKind(
+        "crash_payloads", "crash", responses.classify_crash, ["state_case", "year"],
+        ["state_code", "county_code", "city", "county", "fatals", "latitude", "longitude",
+         "state", "vehicles", "road_occurred"],
+        U.candidate_ddl("state_case string, year int",
+                        "state_code int, county_code int, city string, county string, "
+                        "fatals int, latitude double, longitude double, state string, "
+                        "vehicles int, road_occurred string")),
+    "case_dates": StoreKind(
+        "detail_payloads", "detail", responses.classify_detail, ["state_case"],
+        ["year", "month", "day"],
+        U.candidate_ddl("state_case string", "year int, month string, day string")),
+}
+
+
+def _candidates(kind: str, spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """The function turning a batch's accepted responses into per-key candidates."""
+    k = KINDS[kind]
+    if kind == "weather":
+        def build(accepted: DataFrame) -> DataFrame:
+            rows = flatten.weather_flatten(accepted, distinct_responses=False)
+            return U.batch_candidates(rows.where(F.col("date").isNotNull()), k.keys, k.values)
+    elif kind == "crashes":
+        def build(accepted: DataFrame) -> DataFrame:
+            rows = flatten.crashes_normalize(accepted, distinct_responses=False)
+            rows = rows.where(F.col("state_case").isNotNull() & F.col("year").isNotNull())
+            return U.batch_candidates(rows, k.keys, k.values)
+    else:
+        # The cases to resolve are fixed when the stream starts: crashes whose number the
+        # stored case dates lack. They are computed once and checkpointed, so batches do
+        # not re-read the crash lists.
+        checkpoint_root(spark)
+        inputs = Inputs(spark, folder)
+        wanted = (enrich.pending_cases(inputs.crashes, inputs.case_cache).checkpoint()
+                  .select("state_case", F.col("year").alias("case_year")))
+
+        def build(accepted: DataFrame) -> DataFrame:
+            dates = flatten.case_dates_extract(accepted, distinct_responses=False)
+            matched = dates.join(wanted, ["state_case", "case_year"], "left_semi")
+            return U.batch_candidates(matched, k.keys, k.values)
+    return build
+
+
+def _run(kind: str, spark: SparkSession, folder: str, store: str,
+         max_files_per_trigger: int | None, compact_every: int | None,
+         every: str | None) -> StreamingQuery | None:
+    k = KINDS[kind]
+    build = _candidates(kind, spark, folder)
+    stream = read_landed_stream(spark, folder, k.landed, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify(batch).persist()
+        classified = k.classify(batch).persist()
         try:
-            _quarantine_batch(classified, source, store, batch_id)
-            U.write_batch(candidates(responses.accepted(classified)), U.log_path(store), batch_id)
+            U.write_batch(responses.rejects(classified, k.source), U.quarantine_path(store), batch_id)
+            U.write_batch(build(responses.accepted(classified)), U.log_path(store), batch_id)
         finally:
             classified.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
-            U.compact(spark, store, keys, values, ddl, upto=batch_id)
+            U.compact(spark, store, k.keys, k.values, k.ddl, upto=batch_id)
 
     if every:
         return U.start(stream, handle, f"{store}/checkpoint", every)
@@ -72,85 +117,48 @@ def _upsert_stream(spark: SparkSession, folder: str, name: str, source: str, cla
     return None
 
 
+def read_store(kind: str, spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """The current table of a store (``kind``: weather, crashes or case_dates)."""
+    k = KINDS[kind]
+    current = U.merged(spark, store, k.keys, k.values, k.ddl)
+    if kind == "crashes":
+        areas = latest.area_of_county(Inputs(spark, folder).areas)
+        return current.join(areas, ["state_code", "county_code"], "left").select(*CRASH_COLUMNS)
+    if kind == "case_dates":
+        stored = Inputs(spark, folder).case_cache.select("state_case", "year", "month", "day")
+        return stored.unionByName(current.select("state_case", "year", "month", "day"))
+    return current
+
+
+def start_store(kind: str, spark: SparkSession, folder: str, store: str,
+                every: str = "1 minute", compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Run one store's upsert continuously, taking new landings every ``every``."""
+    return _run(kind, spark, folder, store, None, compact_every, every)
+
+
+def _catch_up(kind: str, spark: SparkSession, folder: str, store: str | None,
+              max_files_per_trigger: int | None, compact_every: int | None) -> DataFrame:
+    store = store or work_path(spark, f"{kind}-store")
+    _run(kind, spark, folder, store, max_files_per_trigger, compact_every, None)
+    return read_store(kind, spark, folder, store)
+
+
 def weather_store_stream(spark: SparkSession, folder: str, store: str | None = None,
                          max_files_per_trigger: int | None = None,
                          compact_every: int | None = COMPACT_EVERY) -> DataFrame:
-    """Keep the stored daily weather table current as weather responses land."""
-    store = store or work_path(spark, "weather-store")
-
-    def candidates(accepted: DataFrame) -> DataFrame:
-        flat = flatten.weather_flatten(accepted, distinct_responses=False)
-        return U.batch_candidates(flat.where(F.col("date").isNotNull()), WEATHER_KEYS, WEATHER_VALUES)
-
-    _upsert_stream(spark, folder, "weather_payloads", "weather", responses.classify_weather,
-                   candidates, store, max_files_per_trigger,
-                   (WEATHER_KEYS, WEATHER_VALUES, WEATHER_LOG), compact_every)
-    return U.merged(spark, store, WEATHER_KEYS, WEATHER_VALUES, WEATHER_LOG)
+    """Bring the stored daily weather table up to date with the landed weather responses."""
+    return _catch_up("weather", spark, folder, store, max_files_per_trigger, compact_every)
 
 
 def crash_store_stream(spark: SparkSession, folder: str, store: str | None = None,
                        max_files_per_trigger: int | None = None,
                        compact_every: int | None = COMPACT_EVERY) -> DataFrame:
-    """Keep the stored crash table current as crash lists land, upserting by case and year."""
-    store = store or work_path(spark, "crash-store")
-
-    def candidates(accepted: DataFrame) -> DataFrame:
-        flat = flatten.crashes_normalize(accepted, distinct_responses=False)
-        rows = flat.where(F.col("state_case").isNotNull() & F.col("year").isNotNull())
-        return U.batch_candidates(rows, CRASH_KEYS, CRASH_VALUES)
-
-    _upsert_stream(spark, folder, "crash_payloads", "crash", responses.classify_crash,
-                   candidates, store, max_files_per_trigger,
-                   (CRASH_KEYS, CRASH_VALUES, CRASH_LOG), compact_every)
-    current = U.merged(spark, store, CRASH_KEYS, CRASH_VALUES, CRASH_LOG)
-    areas = Inputs(spark, folder).areas
-    joined = current.join(latest.area_of_county(areas), ["state_code", "county_code"], "left")
-    return joined.select("state_case", "year", "area_id", "state_code", "county_code", "city",
-                         "county", "fatals", "latitude", "longitude", "state", "vehicles",
-                         "road_occurred")
+    """Bring the stored crash table up to date with the landed crash lists (by case and year)."""
+    return _catch_up("crashes", spark, folder, store, max_files_per_trigger, compact_every)
 
 
 def case_dates_stream(spark: SparkSession, folder: str, store: str | None = None,
                       max_files_per_trigger: int | None = None,
                       compact_every: int | None = COMPACT_EVERY) -> DataFrame:
-    """Add released crash dates to the case-date store as detail lookups land.
-
-    The cases to resolve are fixed when the stream starts: crashes whose number
-    the stored case dates do not hold. They are computed once and checkpointed,
-    so micro-batches do not re-read the crash lists. New dates are appended to
-    the log; the store is the stored rows plus the latest date of every case.
-    """
-    store = store or work_path(spark, "case-date-store")
-    checkpoint_root(spark)
-    inputs = Inputs(spark, folder)
-    pending = enrich.pending_cases(inputs.crashes, inputs.case_cache).checkpoint()
-    wanted = pending.select("state_case", F.col("year").alias("case_year"))
-
-    def candidates(accepted: DataFrame) -> DataFrame:
-        dates = flatten.case_dates_extract(accepted, distinct_responses=False)
-        matched = dates.join(wanted, ["state_case", "case_year"], "left_semi")
-        return U.batch_candidates(matched, DATE_KEYS, DATE_VALUES)
-
-    _upsert_stream(spark, folder, "detail_payloads", "detail", responses.classify_detail,
-                   candidates, store, max_files_per_trigger,
-                   (DATE_KEYS, DATE_VALUES, DATE_LOG), compact_every)
-    new_rows = U.merged(spark, store, DATE_KEYS, DATE_VALUES, DATE_LOG)
-    return inputs.case_cache.select("state_case", "year", "month", "day").unionByName(
-        new_rows.select("state_case", "year", "month", "day"))
-
-
-def start_weather_store(spark: SparkSession, folder: str, store: str, every: str = "1 minute",
-                        compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
-    """Run the weather upsert continuously; read the table with ``read_weather_store``."""
-    def candidates(accepted: DataFrame) -> DataFrame:
-        flat = flatten.weather_flatten(accepted, distinct_responses=False)
-        return U.batch_candidates(flat.where(F.col("date").isNotNull()), WEATHER_KEYS, WEATHER_VALUES)
-
-    return _upsert_stream(spark, folder, "weather_payloads", "weather", responses.classify_weather,
-                          candidates, store, None, (WEATHER_KEYS, WEATHER_VALUES, WEATHER_LOG),
-                          compact_every, every)
-
-
-def read_weather_store(spark: SparkSession, store: str) -> DataFrame:
-    """The current weather table of a store kept by ``start_weather_store``."""
-    return U.merged(spark, store, WEATHER_KEYS, WEATHER_VALUES, WEATHER_LOG)
+    """Add released crash dates to the case-date store as detail lookups land (append-only)."""
+    return _catch_up("case_dates", spark, folder, store, max_files_per_trigger, compact_every)

@@ -103,17 +103,21 @@ def test_replayed_batch_and_compaction_change_nothing(spark, scratch):
     assert got == {1: 3.0, 2: 2.0}
 
 
-def test_continuous_weather_store_takes_new_landings(spark, tiny, scratch):
-    from crashlens.streaming.stores import read_weather_store, start_weather_store
+@pytest.mark.parametrize("kind,batch,streamed", [
+    ("weather", ingest.weather_latest, "weather_payloads"),
+    ("case_dates", enrichment.incremental_case_dates, "detail_payloads"),
+])
+def test_continuous_store_takes_new_landings(spark, tiny, scratch, kind, batch, streamed):
+    from crashlens.streaming.stores import read_store, start_store
 
-    land_rest = _land(tiny, scratch, "weather_payloads", parts=2, first=1)
+    land_rest = _land(tiny, scratch, streamed, parts=2, first=1)
     store = f"{scratch}/store"
-    query = start_weather_store(spark, scratch, store, every="1 second")
+    query = start_store(kind, spark, scratch, store, every="1 second")
     try:
         query.processAllAvailable()
         land_rest()
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(ingest.weather_latest(spark, scratch).toPandas(),
-                     read_weather_store(spark, store).toPandas())
+    assert_same_rows(batch(spark, scratch).toPandas(),
+                     read_store(kind, spark, scratch, store).toPandas())
