@@ -26,16 +26,14 @@ PAYLOADS = {"weather_payloads", "crash_payloads", "detail_payloads", "sensor_pag
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one landed table with its declared schema, keeping only the columns read.
 
-    A payload table stored in fewer files than the cluster has cores (a few files
-    of large bodies) is spread over all cores before its bodies are parsed; a large
-    table is stored in many files, scans in many splits and is left as it is.
+    A payload table stored as one file (a few large bodies in one split) is spread
+    over all cores before its bodies are parsed. A large table is a folder of many
+    files, scans in many splits and is left as it is; no file list is gathered.
     """
-    df = (spark.read.schema(LANDED_DDL[name]).parquet(landed_path(folder, name))
-          .select(*LANDED_COLUMNS[name]))
-    if name in PAYLOADS:
-        cores = spark.sparkContext.defaultParallelism
-        if len(df.inputFiles()) < cores:
-            df = df.repartition(cores)
+    path = landed_path(folder, name)
+    df = spark.read.schema(LANDED_DDL[name]).parquet(path).select(*LANDED_COLUMNS[name])
+    if name in PAYLOADS and os.path.isfile(path):
+        df = df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 
