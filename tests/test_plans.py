@@ -31,3 +31,18 @@ def test_scans_read_only_needed_columns_and_push_status(spark, tiny):
     detail = [s for s in schemas if "case_year" in s]
     assert detail and all("page" not in s for s in detail)
     assert "EqualTo(status,200)" in plan
+
+
+def test_only_single_file_payload_tables_are_spread(spark, tiny, scratch):
+    import shutil
+    from pathlib import Path
+
+    from crashlens.sources.landed import read_landed
+
+    single = _plan(read_landed(spark, tiny, "crash_payloads"))
+    folder = Path(scratch) / "crash_payloads.parquet"
+    folder.mkdir()
+    shutil.copy(f"{tiny}/crash_payloads.parquet", folder / "part-000.parquet")
+    many = _plan(read_landed(spark, scratch, "crash_payloads"))
+    assert "RoundRobinPartitioning" in single
+    assert "RoundRobinPartitioning" not in many
