@@ -15,26 +15,19 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.values import date_from_text, date_text
 
-VIOLATION_COLUMNS = ["table_name", "kind", "key_value", "row_count"]
-
-
 def key_report(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
-    """Duplicate key values and rows with a NULL key part of one table.
+    """Duplicate key values and rows with a NULL key part of one table, in one aggregate.
 
-    ``key_value`` is the key as text, composite parts joined with ``|``.
+    ``key_value`` is the key as text, composite parts joined with ``|``; rows with
+    any NULL part share one NULL key group, reported once as ``null_key``.
     """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    key_value = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
-    dups = (df.where(~any_null).groupBy(key_value.alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .where(F.col("row_count") > 1)
-            .select(F.lit(table_name).alias("table_name"), F.lit("duplicate").alias("kind"),
-                    "key_value", "row_count"))
-    nulls = (df.where(any_null).agg(F.count(F.lit(1)).alias("row_count"))
-             .where(F.col("row_count") > 0)
-             .select(F.lit(table_name).alias("table_name"), F.lit("null_key").alias("kind"),
-                     F.lit(None).cast("string").alias("key_value"), "row_count"))
-    return dups.unionByName(nulls)
+    key_value = F.when(~any_null, F.concat_ws("|", *[F.col(k).cast("string") for k in keys]))
+    counts = df.groupBy(key_value.alias("key_value")).agg(F.count(F.lit(1)).alias("row_count"))
+    flagged = counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
+    kind = F.when(F.col("key_value").isNull(), "null_key").otherwise("duplicate")
+    return flagged.select(F.lit(table_name).alias("table_name"), kind.alias("kind"),
+                          "key_value", "row_count")
 
 
 def orphan_report(child: DataFrame, parent: DataFrame, table_name: str, key: str) -> DataFrame:
