@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from crashlens.llm.frames import kept_result, read_corpus, unused_name
+from crashlens.llm.frames import in_parts, kept_result, read_corpus, unused_name
 
 #: Shorter lines are repeated only if all their words are equal: one word is too much of them.
 MIN_FUZZY_WORDS = 8
@@ -41,7 +41,7 @@ def _halves(words: list[bytes]) -> list[int]:
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first occurrence of each line in each document, and the numbers of the others."""
-    for batch in batches:
+    for batch in in_parts(batches):
         rows: list[tuple] = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             seen: dict[int, tuple] = {}
@@ -60,7 +60,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashed variants of the asked lines; kind: c for one word changed, m for one word missing, w for the whole line."""
-    for batch in batches:
+    for batch in in_parts(batches):
         for doc_id, text, asked in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("asked")):
             lines = (text.as_py() or b"").lower().split(b"\n")
             for number in asked.as_py():

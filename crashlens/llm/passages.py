@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.frames import read_corpus, stored
+from crashlens.llm.frames import in_parts, read_corpus, stored
 
 SEED_WORDS, WINDOW = 8, 8
 #: Cost of each word between two matches, on either side.
@@ -49,7 +49,7 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         found = [seeds(word_hashes(x.as_py())) for x in batch.column("text")]
         if not found:
             continue
@@ -124,7 +124,7 @@ def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of the asked spans, as four bytes of their hashes each."""
-    for batch in batches:
+    for batch in in_parts(batches):
         for doc_id, text, asked in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("asked")):
             words = (word_hashes(text.as_py()) >> np.uint64(32)).astype("<u4")
             spans = asked.as_py()
@@ -160,21 +160,32 @@ def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return far, int((~same[:far]).sum())
 
 
+def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+    """How far two runs belong together from their start on, also past words that only one of them has, and the edits."""
+    i = j = edits = 0
+    while True:
+        steps = [(*_reach(a[i + p:], b[j + q:]), p, q) for p, q in ((0, 0), (1, 0), (0, 1), (2, 0), (0, 2))]
+        far, wrong, p, q = max(steps, key=lambda s: s[0] - 4 * (s[1] + s[2] + s[3]))
+        if not far or (p or q) and far < SEED_WORDS:
+            return i, j, edits
+        i, j, edits = i + p + far, j + q + far, edits + p + q + wrong
+
+
 def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[int, int, int, int, int]:
     """Ends of the alignment through the matches (x, y) of two runs of words, and its edits."""
-    back, edits = _reach(a[:x[0]][::-1], b[:y[0]][::-1])
-    low, i, j = (int(x[0]) - back, int(y[0]) - back), int(x[0]), int(y[0])
+    back, source_back, edits = _extend(a[:x[0]][::-1], b[:y[0]][::-1])
+    i, j = int(x[0]), int(y[0])
     for p, q in zip(x.tolist(), y.tolist()):
         if p > i or q > j:  # words between this match and the part aligned so far
             edits += _edits(a[i:max(i, p)], b[j:max(j, q)]) + max(0, i - p) + max(0, j - q)
         i, j = p + SEED_WORDS, q + SEED_WORDS
-    far, more = _reach(a[i:], b[j:])
-    return low[0], i + far, low[1], j + far, edits + more
+    far, source_far, more = _extend(a[i:], b[j:])
+    return int(x[0]) - back, i + far, int(y[0]) - source_back, j + source_far, edits + more
 
 
 def _aligned_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "start_word", "end_word", "source_id", "source_start", "source_end", "n_edits"]
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = []
         for r in range(batch.num_rows):
             doc_id, source_id, x, y, low, source_low, words, source_words = (c[r].as_py() for c in batch.columns)

@@ -8,25 +8,23 @@ word has in common with the word before is never worked out again.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-import os
-import re
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.frames import read_corpus
+from crashlens.llm.frames import in_parts, read_corpus
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words whose pieces a worker remembers, and pairs of pieces.
-WORDS_HELD, PAIRS_HELD = 300_000, 1 << 18
-#: Documents encoded together; their distinct words make one trie.
-DOCS_AT_ONCE = 2000
+WORDS_HELD, PAIRS_HELD = 100_000, 1 << 17
 
 
 class PieceCoder:
@@ -137,15 +135,13 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model)
-        for whole in batches:
-            for at in range(0, whole.num_rows, DOCS_AT_ONCE):
-                batch = whole.slice(at, DOCS_AT_ONCE)
-                texts = [x or "" for x in batch.column("text").to_pylist()]
-                pieces = coder.encode(texts)
-                yield pa.record_batch([
-                    batch.column("doc_id"), pa.array(pieces, pa.list_(pa.int32())), pa.array(map(len, pieces), pa.int64()),
-                    pa.array([coder.decode(ids) == text for ids, text in zip(pieces, texts)])],
-                    ["doc_id", "piece_ids", "n_pieces", "restored"])
+        for batch in in_parts(batches):  # the distinct words of a part make one trie
+            texts = [x or "" for x in batch.column("text").to_pylist()]
+            pieces = coder.encode(texts)
+            yield pa.record_batch([
+                batch.column("doc_id"), pa.array(pieces, pa.list_(pa.int32())), pa.array(map(len, pieces), pa.int64()),
+                pa.array([coder.decode(ids) == text for ids, text in zip(pieces, texts)])],
+                ["doc_id", "piece_ids", "n_pieces", "restored"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, piece_ids array<int>, n_pieces long, restored boolean")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.frames import kept_result, read_corpus, unused_name
+from crashlens.llm.frames import in_parts, kept_result, read_corpus, unused_name
 
 MIN_WORDS = 50
 #: Highest share (percent) of words in 3-word windows that occur again in the text.
@@ -30,7 +30,7 @@ HASH_BITS = 25
 #: Width of a language's perplexity band beyond its quartiles, in interquartile ranges of log perplexity.
 BAND_WIDTH = 3.0
 #: Words whose scores a task remembers.
-WORDS_HELD = 400_000
+WORDS_HELD = 100_000
 
 BASE_DDL = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -70,7 +70,7 @@ def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         words: dict[str, Counter] = defaultdict(Counter)
         for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
             words[lang].update((text.as_py() or b"").split())

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import smallest_reachable
-from crashlens.llm.frames import kept_result, read_corpus
+from crashlens.llm.frames import in_parts, kept_result, read_corpus
 
 MAX_BITS = 3
 SHINGLE_WORDS = 3
@@ -52,7 +52,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """(doc_id, bits) for every row of ``docs``; bits is the fingerprint as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             bits = np.array([simhash(x.as_py(), shingle_words) for x in batch.column("text")], np.uint64)
             yield pa.record_batch([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 

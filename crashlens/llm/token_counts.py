@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crashlens.llm.frames import read_corpus
+from crashlens.llm.frames import in_parts, read_corpus
 from crashlens.session import work_path
 from crashlens.sources.landed import read_or_empty
 
 CACHE_DDL = "version string, digest binary, n_tokens long"
 TOKEN_LIMIT = 1024
 #: Words with their token counts that a worker remembers.
-WORDS_HELD = 400_000
+WORDS_HELD = 150_000
 _WORDS = re.compile(r"\s*\S+|\s+")
 #: Python takes these for white space, tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -86,7 +86,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(definition)
-        for batch in batches:
+        for batch in in_parts(batches):
             counts = pa.array([counter.count(x.as_py()) for x in batch.column("text")], pa.int64())
             yield pa.record_batch([batch.column("digest"), counts], ["digest", "n_tokens"])
 
