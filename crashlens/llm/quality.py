@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ HASH_BITS = 25
 #: Width of a language's perplexity band beyond its quartiles, in interquartile ranges of log perplexity.
 BAND_WIDTH = 3.0
 #: Words whose scores a task remembers.
-WORDS_HELD = 100_000
+WORDS_HELD = 300_000
 
 BASE_DDL = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -171,18 +172,27 @@ class WordModel:
         out[left] -= np.log(256)
         return out
 
-    def log_perplexity(self, lang: str, words: list[bytes]) -> float | None:
-        """Mean negative log probability of the letters of ``words``; none without words."""
-        if not words or not len(self.keys):
-            return None
+    def _learn(self, lang: str, words: set[bytes]) -> dict[bytes, float]:
+        """The scores of words of a language, with all of ``words`` among them."""
         held = self.held.setdefault(lang, {})
-        if new := list(set(words).difference(held)):
-            if sum(map(len, self.held.values())) > WORDS_HELD:
-                self.held = {lang: (held := {})}
-                new = list(set(words))
+        new = list(words.difference(held))
+        if sum(map(len, self.held.values())) + len(new) > WORDS_HELD:
+            self.held = {lang: (held := {})}
+            new = list(words)
+        if new:
             grams, first = _spelled(new)
             held.update(zip(new, np.add.reduceat(self._log_p(_lang_code(lang), grams), first).tolist()))
-        return -sum(map(held.__getitem__, words)) / (sum(map(len, words)) + len(words))
+        return held
+
+    def log_perplexities(self, langs: list[str], texts: list[list[bytes]]) -> list[float | None]:
+        """Mean negative log probability of the letters of each text's words; none without words."""
+        out: list[float | None] = [None] * len(texts)
+        for lang in set(langs) if len(self.keys) else ():
+            own = [i for i, x in enumerate(langs) if x == lang and texts[i]]
+            held = self._learn(lang, set().union(*(texts[i] for i in own)))
+            for i in own:
+                out[i] = -sum(map(held.__getitem__, texts[i])) / (sum(map(len, texts[i])) + len(texts[i]))
+        return out
 
 
 def _language(docs: DataFrame) -> Column:
@@ -200,11 +210,16 @@ def fit_word_model(docs: DataFrame) -> WordModel:
     return WordModel(keys[order], hashed.column("value").to_numpy()[order])
 
 
+def _text_parts(text: pa.Array, lang: pa.Array, rows: int = 500) -> Iterator[tuple[list[bytes], list[str]]]:
+    for at in range(0, len(text), rows):
+        yield [x or b"" for x in text.slice(at, rows).to_pylist()], lang.slice(at, rows).to_pylist()
+
+
 def _perplexities(model: WordModel) -> Callable:
     @F.arrow_udf("double")
     def log_perplexity(text: pa.Array, lang: pa.Array) -> pa.Array:
-        return pa.array([model.log_perplexity(b, (a.as_py() or b"").split()) for a, b in zip(text, lang.to_pylist())],
-                        pa.float64())
+        scores = [model.log_perplexities(langs, [x.split() for x in texts]) for texts, langs in _text_parts(text, lang)]
+        return pa.array(list(chain.from_iterable(scores)), pa.float64())
     return log_perplexity
 
 
@@ -233,13 +248,13 @@ def quality_verdict(docs: DataFrame) -> Column:
     @F.arrow_udf(f"{BASE_DDL}, log_perplexity double, base_failed boolean, kept boolean")
     def verdict(text: pa.Array, lang: pa.Array) -> pa.Array:
         rows = []
-        for value, language in zip(text, lang.to_pylist()):
-            value = value.as_py() or b""
-            counts = base_counts(value)
-            failed = base_failed(counts[0], counts[4])
-            score = model.log_perplexity(language, value.split())
-            low, high = bands.get(language, (-np.inf, np.inf))
-            rows.append((*counts, score, failed, not failed and (score is None or low <= score <= high)))
+        for texts, langs in _text_parts(text, lang):
+            scores = model.log_perplexities(langs, [x.split() for x in texts])
+            for value, language, score in zip(texts, langs, scores):
+                counts = base_counts(value)
+                failed = base_failed(counts[0], counts[4])
+                low, high = bands.get(language, (-np.inf, np.inf))
+                rows.append((*counts, score, failed, not failed and (score is None or low <= score <= high)))
         kinds = [pa.int64()] * 5 + [pa.float64(), pa.bool_(), pa.bool_()]
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity", "base_failed", "kept"]
         return pa.StructArray.from_arrays(
