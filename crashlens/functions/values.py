@@ -16,12 +16,14 @@ def as_double(text: Column) -> Column:
     Bare ``NaN``/``Infinity`` tokens reach a string field with quotes around them,
     hence the trim; infinities are kept and NaN becomes NULL.
     """
-    return F.nanvl(F.btrim(text, F.lit('"')).try_cast("double"), F.lit(None).cast("double"))
+    number = F.btrim(text, F.lit('"'))
+    typed = number.rlike(r"[0-9.][dDfF]\s*$|[xX]")  # number forms of programming languages, not of JSON
+    return F.when(~typed, F.nanvl(number.try_cast("double"), F.lit(None).cast("double")))
 
 
 def as_int(text: Column) -> Column:
-    """A JSON integer given as a number or as text; anything else gives NULL."""
-    return text.try_cast("int")
+    """A JSON integer given as a number (also ``2.0``) or as text; anything else gives NULL."""
+    return F.regexp_replace(text, r"\.0+$", "").try_cast("int")
 
 
 def as_integer_text(text: Column) -> Column:

@@ -67,7 +67,9 @@ def days_with_crashes(series: DataFrame, pairs: DataFrame, day: str,
                       measures: Sequence[str]) -> DataFrame:
     """Every series row with each crash of its area and day, or once with NULL crash columns."""
     left = series.select("area_id", F.col(day).alias("date"), *measures)
-    joined = left.join(pairs, ["area_id", "date"], "left")
+    # an outer join could not split the crashes of one busy area and day over tasks, an inner join can
+    free = left.join(pairs.select("area_id", "date").distinct(), ["area_id", "date"], "left_anti")
+    joined = left.join(pairs, ["area_id", "date"]).unionByName(free, allowMissingColumns=True)
     return joined.select("area_id", F.col("date").alias(day), *measures, "state_case", *CRASH_COLUMNS)
 
 

@@ -1,13 +1,12 @@
 """The whole batch run: validate, flatten, enrich, store, and define the report views.
 
-``refresh_crash_conditions`` writes four tables under a warehouse folder:
+``refresh_crash_conditions`` writes four tables under a warehouse folder. Each landed source has an upsert store
+there (see ``crashlens.streaming.stores``), so a run parses only responses that are new, and rows of
+earlier runs stay when their landed files are archived:
 
-* ``weather``, ``crashes``, ``gtech_ozone`` - replaced on every run by the
-  latest-version tables, which a rerun reproduces exactly;
-* ``case_specifics`` - the case-date store, seeded from the landed store on the
-  first run and afterwards only appended to: a run reads it, finds dates for
-  the crashes it lacks, and appends those rows, so it never overwrites the table
-  it reads and a rerun appends nothing twice.
+* ``weather``, ``crashes``, ``gtech_ozone`` are published from their stores;
+* ``case_specifics`` starts as the landed case-date table and is only appended to: a run adds the released dates
+  of crashes that it lacks. A run after a stopped one adds whatever is still missing.
 
 Rejected responses go to ``quarantine``. If the weather, crash-list or sensor
 source has no accepted response, nothing is written and the run fails.
@@ -15,7 +14,8 @@ source has no accepted response, nothing is written and the run fails.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +28,8 @@ from crashlens.plans.inputs import OZONE_MEASURES, WEATHER_MEASURES, Inputs
 from crashlens.session import work_path
 from crashlens.sources import responses
 from crashlens.sources.landed import read_or_empty
+from crashlens.streaming.stores import KINDS, read_store, released_dates, update_store
+from crashlens.streaming.upsert_log import quarantine
 
 STORED = {
     "weather": S.WEATHER_TABLE,
@@ -95,36 +97,27 @@ def refresh(spark: SparkSession, folder: str, warehouse: str) -> dict[str, int]:
         if responses.accepted(classified).isEmpty():
             raise MissingSourceError(f"no accepted {source} response; nothing was written")
 
-    responses.response_rejects(i.classified()).write.mode("overwrite").parquet(
-        table_path(warehouse, "quarantine"))
+    stores = {kind: f"{warehouse}/stores/{kind}" for kind in KINDS}
+    for kind, store in stores.items():
+        update_store(kind, spark, folder, store)
+    rejected = [quarantine(spark, store) for store in stores.values()]
+    reduce(DataFrame.unionByName, rejected).write.mode("overwrite").parquet(table_path(warehouse, "quarantine"))
     i.areas.write.mode("overwrite").parquet(table_path(warehouse, "areas"))
-    for name, df in (("weather", i.weather), ("crashes", i.crashes), ("gtech_ozone", i.ozone)):
-        df.select(*_columns(STORED[name])).write.mode("overwrite").parquet(table_path(warehouse, name))
-
-    dates_path = table_path(warehouse, "case_specifics")
-    crashes = read_stored(spark, warehouse, "crashes")
-    if _exists(spark, dates_path):
-        pending = enrich.pending_cases(crashes, read_stored(spark, warehouse, "case_specifics"))
-        new_rows = enrich.new_case_dates(pending, i.detail_dates(distinct_responses=False))
-        new_rows.write.mode("append").parquet(dates_path)
-    else:
-        pending = enrich.pending_cases(crashes, i.case_cache)
-        dates = enrich.incremental_case_dates(i.case_cache, pending,
-                                              i.detail_dates(distinct_responses=False))
-        dates.write.mode("overwrite").parquet(dates_path)
+    for name, kind in (("weather", "weather"), ("crashes", "crashes"), ("gtech_ozone", "ozone")):
+        read_store(kind, spark, folder, stores[kind]).select(*_columns(STORED[name])).write.mode(
+            "overwrite").parquet(table_path(warehouse, name))
+
+    stored = read_stored(spark, warehouse, "case_specifics")
+    unseeded = i.case_cache.select(*stored.columns).exceptAll(stored)  # all of it at first, or what a stopped run left
+    pending = enrich.pending_cases(read_stored(spark, warehouse, "crashes"), stored.unionByName(unseeded))
+    released = released_dates(spark, stores["case_dates"])
+    unseeded.unionByName(enrich.new_case_dates(pending, released)).write.mode("append").parquet(
+        table_path(warehouse, "case_specifics"))
 
     register_views(spark, warehouse)
     return {name: read_stored(spark, warehouse, name).count() for name in STORED}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return True
-
-
 def refresh_crash_conditions(spark: SparkSession, folder: str,
                              warehouse: str | None = None) -> DataFrame:
     """Run the batch job and return ``table_name, row_count`` for the four stored tables.

@@ -19,22 +19,10 @@ def landed_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Landed service responses: JSON bodies parsed row by row, so parsing is the costly step.
-PAYLOADS = {"weather_payloads", "crash_payloads", "detail_payloads", "sensor_pages"}
-
-
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one landed table with its declared schema, keeping only the columns read.
-
-    A payload table stored as one file (a few large bodies in one split) is spread
-    over all cores before its bodies are parsed. A large table is a folder of many
-    files, scans in many splits and is left as it is; no file list is gathered.
-    """
+    """Scan one landed table with its declared schema, keeping only the columns read."""
     path = landed_path(folder, name)
-    df = spark.read.schema(LANDED_DDL[name]).parquet(path).select(*LANDED_COLUMNS[name])
-    if name in PAYLOADS and os.path.isfile(path):
-        df = df.repartition(spark.sparkContext.defaultParallelism)
-    return df
+    return spark.read.schema(LANDED_DDL[name]).parquet(path).select(*LANDED_COLUMNS[name])
 
 
 def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:

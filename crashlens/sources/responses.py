@@ -41,6 +41,11 @@ def _parse(body: Column, schema) -> tuple[Column, Column]:
     return parsed, ok
 
 
+def _null_member(name: str) -> Column:
+    """Whether the body has the member ``name`` with the value null, which a parse cannot tell from no member."""
+    return F.col("body").rlike(rf'"{name}"\s*:\s*null\b')
+
+
 def _parsed_once(payloads: DataFrame, schema) -> tuple[DataFrame, Column, Column]:
     """``payloads`` with column ``_typed``: the body parsed once (see the module notes)."""
     parse = F.from_json(F.col("body"), schema, _JSON_OPTIONS)
@@ -50,9 +55,15 @@ def _parsed_once(payloads: DataFrame, schema) -> tuple[DataFrame, Column, Column
 
 
 def _trailing_text(body: Column) -> Column:
-    """True when something other than whitespace follows the closing brace: the JSON
-    reader stops after the first value, so ``{...} junk`` would otherwise pass."""
-    return ~body.rlike(r"\}\s*\z")
+    """True when something other than whitespace follows the first object: the JSON reader stops after the
+    first value, so ``{...} junk`` and ``{...}{...}`` would otherwise pass.
+
+    Text can only follow if a closing brace is not at the end, or is followed by something that no object may
+    have there. Only such rare bodies are read again, wrapped in an array that must then have one element.
+    """
+    suspect = ~body.rlike(r"\}\s*\z") | body.rlike(r"\}\s*[^\s,\]}]")
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.StructType([])))
+    return suspect & F.coalesce(F.size(wrapped) != 1, F.lit(True))
 
 
 def _status_reason(status: Column) -> Column:
@@ -77,7 +88,7 @@ def classify_weather(payloads: DataFrame) -> DataFrame:
         _status_reason(F.col("status"))
         .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
         .when(_trailing_text(F.col("body")), F.lit(_NOT_OBJECT))
-        .when(typed_ok & parsed["error"].isNotNull(), F.lit("service error"))
+        .when((typed_ok & parsed["error"].isNotNull()) | _null_member("error"), F.lit("service error"))
         .when(~typed_ok & probe["error"].isNotNull(), F.lit("service error"))
         .when(~typed_ok & probe["daily"].isNull(), F.lit("no daily member"))
         .when(~typed_ok, F.lit(_ARRAY_MISSING))
@@ -99,7 +110,8 @@ def classify_crash(payloads: DataFrame) -> DataFrame:
     loose = F.coalesce(F.from_json(first, T.ArrayType(S.CRASH_RECORD)),
                        F.transform(F.from_json(first, T.ArrayType(T.StringType())),
                                    lambda x: F.from_json(x, S.CRASH_RECORD)))
-    has_results = F.when(typed_ok, parsed["Results"].isNotNull()).otherwise(lists.isNotNull())
+    is_array = F.col("body").rlike(r'"Results"\s*:\s*\[')  # and not text that looks like one
+    has_results = F.when(typed_ok, parsed["Results"].isNotNull()).otherwise(lists.isNotNull() & is_array)
     records = F.when(typed_ok, F.get(parsed["Results"], 0)).otherwise(loose)
     reason = (
         _status_reason(F.col("status"))
@@ -119,7 +131,7 @@ def classify_detail(payloads: DataFrame) -> DataFrame:
         _status_reason(F.col("status"))
         .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
         .when(_trailing_text(F.col("body")), F.lit(_NOT_OBJECT))
-        .when(count.isNull(), F.lit("no Count member"))
+        .when(count.isNull() & ~_null_member("Count"), F.lit("no Count member"))
     )
     # A body whose results have an unexpected shape keeps its Count but no results.
     safe = F.when(typed_ok, parsed).otherwise(

@@ -10,7 +10,11 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from crashlens.plans import enrichment, ingest
+from crashlens.functions.values import as_double, as_int
+from crashlens.sources import responses
 from tests.landing import at, body, write_all
 
 AREAS = [{"area_id": 1, "state_code": 47, "county_code": 157, "area_name": "A",
@@ -206,3 +210,27 @@ def test_incremental_case_dates_appends_only_pending_cases(spark, landed):
                     ("470000000009", 2020, "01", "02")]
     pending = {r.state_case for r in enrichment.still_pending_cases(spark, landed).collect()}
     assert pending == {"470000000002"}
+
+
+@pytest.mark.parametrize("classify,text,reason", [
+    (responses.classify_crash, '{"Results":[[]]}', None),
+    (responses.classify_crash, '{"Results":[[]]} \n', None),
+    (responses.classify_crash, '{"Message":"} x","Results":[[]]}', None),
+    (responses.classify_crash, '{"Results":[[]]}{"x":1}', "body is not one JSON object"),
+    (responses.classify_crash, '{"Results":[[]]} x}', "body is not one JSON object"),
+    (responses.classify_crash, '[{"Results":[[]]}]', "body is not one JSON object"),
+    (responses.classify_crash, '{"Results":"[[]]"}', "no Results array"),
+    (responses.classify_weather, '{"error":null,"daily":{}}', "service error"),
+    (responses.classify_detail, '{"Count":null}', None),
+    (responses.classify_detail, '{"Results":[]}', "no Count member"),
+])
+def test_strict_validation(spark, classify, text, reason):
+    rows = spark.createDataFrame([(1, 200, text)], "response_id long, status int, body string")
+    assert classify(rows).first().reject_reason == reason
+
+
+def test_number_forms(spark):
+    texts = ["2.5d", "2.5", "NaN", "-1e5", "2.0", "7", "1f", "x"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(
+        as_double(F.col("t")), as_int(F.col("t"))).collect()
+    assert [tuple(r) for r in rows] == [(None, None), (2.5, None), (None, None), (-1e5, None), (2.0, 2), (7.0, 7), (None, None), (None, None)]

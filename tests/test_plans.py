@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+import shutil
+from pathlib import Path
 
 import pytest
 
+from crashlens.sources.landed import read_landed
 from tests.jobs import JOBS
 
 REPORTS = ["crash_weather", "weather_crashes_by_day", "crashes_precip_freq", "crash_ozone",
@@ -33,16 +36,10 @@ def test_scans_read_only_needed_columns_and_push_status(spark, tiny):
     assert "EqualTo(status,200)" in plan
 
 
-def test_only_single_file_payload_tables_are_spread(spark, tiny, scratch):
-    import shutil
-    from pathlib import Path
-
-    from crashlens.sources.landed import read_landed
-
-    single = _plan(read_landed(spark, tiny, "crash_payloads"))
+def test_a_table_gets_the_same_plan_as_one_file_or_as_a_folder(spark, tiny, scratch):
     folder = Path(scratch) / "crash_payloads.parquet"
     folder.mkdir()
     shutil.copy(f"{tiny}/crash_payloads.parquet", folder / "part-000.parquet")
-    many = _plan(read_landed(spark, scratch, "crash_payloads"))
-    assert "RoundRobinPartitioning" in single
-    assert "RoundRobinPartitioning" not in many
+    one, many = (_plan(read_landed(spark, where, "crash_payloads")) for where in (tiny, scratch))
+    assert re.sub(r"#\d+|file:\S+", "", one) == re.sub(r"#\d+|file:\S+", "", many)
+    assert "Exchange" not in one

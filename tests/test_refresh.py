@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import _parse_datatype_string
 
@@ -41,3 +43,21 @@ def test_refresh_stops_before_writing_without_weather(spark, scratch):
     with pytest.raises(MissingSourceError):
         refresh(spark, landed, warehouse)
     assert not os.path.exists(warehouse)
+
+
+def test_refresh_keeps_rows_of_archived_landings_and_recovers_a_stopped_first_write(spark, tiny, scratch):
+    for name in ("areas", "air_sensors", "case_cache"):
+        shutil.copy(f"{tiny}/{name}.parquet", scratch)
+    for name in ("weather_payloads", "crash_payloads", "detail_payloads", "sensor_pages"):
+        table = pq.read_table(f"{tiny}/{name}.parquet")
+        os.makedirs(f"{scratch}/{name}.parquet")
+        for part in range(2):
+            pq.write_table(table.slice(part * table.num_rows // 2, table.num_rows - table.num_rows // 2),
+                           f"{scratch}/{name}.parquet/part-{part}.parquet")
+    warehouse = f"{scratch}/warehouse"
+    spark.read.parquet(f"{tiny}/case_cache.parquet").limit(5).write.parquet(table_path(warehouse, "case_specifics"))
+    first = refresh(spark, scratch, warehouse)
+    assert first["case_specifics"] == enrichment.incremental_case_dates(spark, tiny).count()
+    os.remove(f"{scratch}/crash_payloads.parquet/part-0.parquet")
+    os.remove(f"{scratch}/weather_payloads.parquet/part-0.parquet")
+    assert refresh(spark, scratch, warehouse) == first

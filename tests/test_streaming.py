@@ -16,9 +16,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from crashlens.plans import enrichment, ingest
-from crashlens.streaming.stores import case_dates_stream, crash_store_stream, weather_store_stream
+from crashlens.streaming.stores import (
+    case_dates_stream, crash_store_stream, ozone_store_stream, weather_store_stream)
 from crashlens.streaming.upsert_log import latest_snapshot
 from tests.compare import assert_same_rows
+from tests.landing import at, body, write_all
 
 STATIC = ["areas", "air_sensors", "case_cache", "weather_payloads", "crash_payloads",
           "detail_payloads", "sensor_pages"]
@@ -47,6 +49,7 @@ def _land(src: str, dst: str, streamed: str, parts: int, first: int) -> callable
 @pytest.mark.parametrize("job,batch,streamed", [
     (weather_store_stream, ingest.weather_latest, "weather_payloads"),
     (crash_store_stream, ingest.crash_latest, "crash_payloads"),
+    (ozone_store_stream, ingest.ozone_latest, "sensor_pages"),
     (case_dates_stream, enrichment.incremental_case_dates, "detail_payloads"),
 ])
 def test_stream_resumes_and_equals_batch(spark, tiny, scratch, job, batch, streamed):
@@ -121,3 +124,24 @@ def test_continuous_store_takes_new_landings(spark, tiny, scratch, kind, batch,
         query.stop()
     assert_same_rows(batch(spark, scratch).toPandas(),
                      read_store(kind, spark, scratch, store).toPandas())
+
+
+def test_case_dates_follow_crash_lists_and_cache_that_come_later(spark, scratch):
+    def detail(i, case, year, month):
+        return {"response_id": i, "state_case": case, "case_year": year, "state_code": 1, "fetched_at": at(i), "status": 200,
+                "body": body({"Count": 1, "Results": [[{"CrashResultSet": {"YEAR": str(year), "MONTH": month, "DAY": "5"}}]]})}
+
+    def crashes(i, *cases):
+        return {"response_id": i, "state_code": 1, "county_code": 1, "from_year": 2020, "to_year": 2021, "fetched_at": at(i),
+                "status": 200, "body": body({"Results": [[{"ST_CASE": c, "CaseYear": y} for c, y in cases]]})}
+
+    details = [detail(1, "11", 2020, "1"), detail(2, "12", 2021, "2"), detail(3, "12", 2020, "3")]
+    lists = [crashes(1, ("11", "2020"), ("12", "2021"))]
+    store, landed = f"{scratch}/store", f"{scratch}/landed"
+    Path(landed).mkdir()
+    for crash_lists, cache in ((lists[:0], []), (lists, []), (lists + [crashes(2, ("12", "2020"))], []),
+                               (lists, [{"state_case": "11", "year": 2020, "month": "01", "day": "05"}])):
+        write_all(landed, {"detail_payloads": details, "crash_payloads": crash_lists, "case_cache": cache})
+        found = case_dates_stream(spark, landed, store=store).toPandas()
+        assert_same_rows(enrichment.incremental_case_dates(spark, landed).toPandas(), found)
+        assert len(found) == (2 if crash_lists else len(cache))
