@@ -24,7 +24,7 @@ from crashlens.llm.frames import in_parts, read_corpus
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words whose pieces a worker remembers, and pairs of pieces.
-WORDS_HELD, PAIRS_HELD = 100_000, 1 << 17
+WORDS_HELD, PAIRS_HELD = 250_000, 1 << 18
 
 
 class PieceCoder:
@@ -40,9 +40,11 @@ class PieceCoder:
         if any(SPACE in name.lstrip(SPACE) for name in self.ids):
             raise ValueError("pieces of this model cross word boundaries")
         self.scores = {name: self.library.get_score(i) for name, i in self.ids.items()}
-        self.longest: dict[str, int] = {}  # of the pieces that end in these two letters
+        self.longest: dict[str, int] = {}  # of the pieces that end in these four letters, or else three
         for name in self.ids:
-            self.longest[name[-2:]] = max(len(name), self.longest.get(name[-2:], 0))
+            for ending in {name[-4:], name[-3:]} if len(name) > 2 else ():
+                size = len(name) if len(ending) == 4 else 3
+                self.longest[ending] = max(size, self.longest.get(ending, 0))
         self.text = [b"" if i in special else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
@@ -90,7 +92,8 @@ class PieceCoder:
             shared = len(os.path.commonprefix((last, word)))
             del path[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest(word[max(0, end - 2):end], 1)), end):
+                size = longest(word[max(0, end - 4):end]) or longest(word[max(0, end - 3):end], 2)
+                for start in range(max(0, end - size), end):
                     piece = word[start:end]
                     if piece in ids and stays(path[start], piece):
                         break
@@ -107,11 +110,13 @@ class PieceCoder:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         split = [_WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        words = set(chain.from_iterable(split))
-        if len(self.held) + len(words) > WORDS_HELD:
-            self.held = {}
-        self.encode_words(sorted(words.difference(self.held)))
-        return [list(chain.from_iterable(map(self.held.__getitem__, own))) for own in split]
+        new = set(chain.from_iterable(split)).difference(self.held)
+        self.encode_words(sorted(new))
+        out = [list(chain.from_iterable(map(self.held.__getitem__, own))) for own in split]
+        if len(self.held) > WORDS_HELD:  # the words met first, which are the frequent ones, stay
+            for word in new:
+                del self.held[word]
+        return out
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -135,7 +140,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model)
-        for batch in in_parts(batches):  # the distinct words of a part make one trie
+        for batch in in_parts(batches, 1000):  # the distinct words of a part make one trie
             texts = [x or "" for x in batch.column("text").to_pylist()]
             pieces = coder.encode(texts)
             yield pa.record_batch([

@@ -172,26 +172,20 @@ class WordModel:
         out[left] -= np.log(256)
         return out
 
-    def _learn(self, lang: str, words: set[bytes]) -> dict[bytes, float]:
-        """The scores of words of a language, with all of ``words`` among them."""
-        held = self.held.setdefault(lang, {})
-        new = list(words.difference(held))
-        if sum(map(len, self.held.values())) + len(new) > WORDS_HELD:
-            self.held = {lang: (held := {})}
-            new = list(words)
-        if new:
-            grams, first = _spelled(new)
-            held.update(zip(new, np.add.reduceat(self._log_p(_lang_code(lang), grams), first).tolist()))
-        return held
-
     def log_perplexities(self, langs: list[str], texts: list[list[bytes]]) -> list[float | None]:
         """Mean negative log probability of the letters of each text's words; none without words."""
         out: list[float | None] = [None] * len(texts)
         for lang in set(langs) if len(self.keys) else ():
             own = [i for i, x in enumerate(langs) if x == lang and texts[i]]
-            held = self._learn(lang, set().union(*(texts[i] for i in own)))
+            held = self.held.setdefault(lang, {})
+            if new := list(set().union(*(texts[i] for i in own)).difference(held)):
+                grams, first = _spelled(new)
+                held.update(zip(new, np.add.reduceat(self._log_p(_lang_code(lang), grams), first).tolist()))
             for i in own:
                 out[i] = -sum(map(held.__getitem__, texts[i])) / (sum(map(len, texts[i])) + len(texts[i]))
+            if sum(map(len, self.held.values())) > WORDS_HELD:  # the words met first, which are the frequent ones, stay
+                for word in new:
+                    del held[word]
         return out
 
 

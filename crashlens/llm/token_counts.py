@@ -58,10 +58,12 @@ class TokenCounter:
             return self._encoded([text])[0]
         words = _WORDS.findall(text)
         new = list(set(words).difference(self.held))
-        if len(self.held) + len(new) > WORDS_HELD:
-            self.held, new = {}, list(set(words))
         self.held.update(zip(new, self._encoded(new)))
-        return sum(map(self.held.__getitem__, words))
+        total = sum(map(self.held.__getitem__, words))
+        if len(self.held) > WORDS_HELD:  # the words met first, which are the frequent ones, stay
+            for word in new:
+                del self.held[word]
+        return total
 
 
 @lru_cache(1)
