@@ -2,7 +2,7 @@
 
 Every distinct line stands for its earliest occurrence. Two lines one word apart share their first or their last
 half, so only lines that share a half go on. Those emit their deletion neighbourhood, one hashed variant per
-left-out word. Equal variants prove the distance: with the same position one word was changed,
+word left out of the other half. Equal variants prove the distance: with the same position one word was changed,
 and a variant equal to a whole line has one word more. Each variant needs only its earliest line, so a
 line with a million near copies costs a million rows and never pairs of them.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from crashlens.llm.frames import in_parts, kept_result, read_corpus, unused_name
+from crashlens.llm.frames import in_parts, read_corpus, stored, unused_name
 
 #: Shorter lines are repeated only if all their words are equal: one word is too much of them.
 MIN_FUZZY_WORDS = 8
@@ -31,10 +31,10 @@ def _signed(x: int) -> int:
 
 
 def _halves(words: list[bytes]) -> list[int]:
-    """Hashes of the first and last halves, cut as a line of the same length or one word less or more has them."""
+    """Hashes of first and last halves by turns. Two lines share half as many words as the shorter one has."""
     n, out = len(words), []
     if n >= MIN_FUZZY_WORDS:
-        for half in {n // 2, (n - 1) // 2, (n + 1) // 2}:
+        for half in {n // 2, (n - 1) // 2}:
             out += [_signed(xxhash.xxh64_intdigest(b" ".join(part), half)) for part in (words[:half], words[-half:])]
     return out
 
@@ -59,19 +59,25 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashed variants of the asked lines; kind: c for one word changed, m for one word missing, w for the whole line."""
+    """Hashed variants of the asked lines; kind: c for one word changed, m for one word missing, w for the whole line.
+
+    Words are left out only where a line may differ: behind a first half that it shares, before a last half.
+    """
     for batch in in_parts(batches):
-        for doc_id, text, asked in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("asked")):
+        for doc_id, text, by_first, by_last in zip(batch.column("doc_id").to_pylist(), batch.column("text"),
+                                                   batch.column("by_first").to_pylist(), batch.column("by_last").to_pylist()):
             lines = (text.as_py() or b"").lower().split(b"\n")
-            for number in asked.as_py():
+            for number in {*by_first, *by_last}:
                 words = lines[number].split()
                 n = len(words)
+                out = slice((n - 1) // 2 if number not in by_last else 0, n - (n - 1) // 2 if number not in by_first else n)
                 hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, n)
                 powers = np.cumprod(np.full(n, _BASE, np.uint64))
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed * powers)])
                 less = sums[:-1] + (sums[-1] - sums[1:]) * np.uint64(_BACK)  # later words move one place forward
                 changed = (less ^ (np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))) * np.uint64(_BASE)
-                variant = np.concatenate([changed, less, sums[-1:]]).view(np.int64)
+                variant = np.concatenate([changed[out], less[out], sums[-1:]]).view(np.int64)
+                n = out.stop - out.start
                 yield pa.record_batch(
                     [pa.array(variant), pa.array(["c"] * n + ["m"] * n + ["w"]), pa.array([doc_id] * len(variant), pa.int64()),
                      pa.array([number] * len(variant), pa.int32())], ["variant", "kind", "doc_id", "line"])
@@ -100,16 +106,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where(docs["doc_id"].isNotNull()).select(
         docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("binary").alias("text"))
-    lines = kept_result(texts.mapInArrow(
-        _line_rows, "doc_id long, line int, key long, again array<int>, halves array<long>"))
+    lines = stored(texts.mapInArrow(
+        _line_rows, "doc_id long, line int, key long, again array<int>, halves array<long>"), "lines")
     place = F.struct("doc_id", "line")
-    first = kept_result(lines.groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("line", "doc_id").alias("line"), F.first("halves").alias("halves")))
-    halves = first.select("doc_id", "line", F.explode("halves").alias("half"))
+    first = stored(lines.groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("line", "doc_id").alias("line"), F.first("halves").alias("halves")),
+        "first-lines")
+    halves = first.select("doc_id", "line", F.posexplode("halves").alias("at", "half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    asked = halves.join(shared, "half", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("asked"))
-    variants = kept_result(texts.join(asked, "doc_id").mapInArrow(
-        lambda batches: _merged(_variants(batches)), "variant long, kind string, doc_id long, line int"))
+    asked = halves.join(shared, "half", "left_semi").groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("at") % 2 == 0, F.col("line"))).alias("by_first"),
+        F.collect_set(F.when(F.col("at") % 2 == 1, F.col("line"))).alias("by_last"))
+    variants = stored(texts.join(asked, "doc_id").mapInArrow(
+        lambda batches: _merged(_variants(batches)), "variant long, kind string, doc_id long, line int"), "line-variants")
     earliest = variants.groupBy("variant").agg(
         *(F.min(F.when(F.col("kind") == kind, place)).alias(kind) for kind in "cmw"))
     near = variants.join(earliest, "variant").where(

@@ -146,6 +146,36 @@ def test_lines_one_word_apart_are_removed_and_the_earliest_stays(spark):
                    None: line, 8: None}
 
 
+def _one_word_apart(a: list[str], b: list[str]) -> bool:
+    short, long = sorted((a, b), key=len)
+    if len(short) == len(long):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+
+def test_repeated_lines_equal_those_of_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    bases = [list(rng.choice(list("abcdefgh"), rng.integers(7, 13))) for _ in range(60)]
+    texts = []
+    for _ in range(120):
+        text = []
+        for _ in range(rng.integers(1, 5)):
+            words = list(bases[rng.integers(60)])
+            at, change = rng.integers(len(words)), rng.integers(4)
+            if change < 3:  # left out, put in or changed
+                words[at:at + (change != 1)] = ["x"] if change else []
+            text.append(words)
+        texts.append(text)
+    seen, expected = [], {}
+    for doc_id, text in enumerate(texts):
+        for number, words in enumerate(text):
+            if any(words == x or min(len(words), len(x)) >= lines.MIN_FUZZY_WORDS and _one_word_apart(words, x) for x in seen):
+                expected.setdefault(doc_id, []).append(number)
+            seen.append(words)
+    docs = spark.createDataFrame([(i, "\n".join(map(" ".join, text))) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.lines for r in lines.repeated_lines(docs).collect()} == expected
+
+
 def test_passages_are_found_with_edits_and_clean_texts_left_alone(spark):
     rng = np.random.default_rng(2)
     shared = sentences(rng, 60)
