@@ -13,12 +13,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from crashlens.plans import analysis, audits, enrichment, ingest, refresh, reports, windows
+from crashlens.plans import analysis, audits, enrichment, exposure, ingest, refresh, reports, windows
 from crashlens.streaming import stores
 
-JOB_MODULES = (ingest, enrichment, reports, analysis, audits, windows)
+JOB_MODULES = (ingest, enrichment, reports, analysis, exposure, audits, windows)
 STREAM_JOBS = {"weather_store_stream": stores.weather_store_stream,
                "crash_store_stream": stores.crash_store_stream,
+               "ozone_store_stream": stores.ozone_store_stream,
                "case_dates_stream": stores.case_dates_stream}
 
 

@@ -10,7 +10,7 @@ data moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schemas as S
@@ -74,11 +74,13 @@ def crashes_normalize(accepted: DataFrame, distinct_responses: bool = True) -> D
     )
 
 
-def case_dates_extract(accepted: DataFrame, distinct_responses: bool = True) -> DataFrame:
+def case_dates_extract(accepted: DataFrame, distinct_responses: bool = True,
+                       more: dict[str, Column] | None = None) -> DataFrame:
     """The released date of each detail response whose ``Count`` is exactly 1.
 
     ``state_case`` and ``case_year`` are the request keys; ``year``, ``month`` and
     ``day`` come from the first result set, month and day written with two digits.
+    ``more`` adds columns.
     """
     result_set = F.get(F.get(F.col("parsed.Results"), 0), 0)["CrashResultSet"]
     released = accepted.where(as_int(F.col("parsed.Count")) == 1)
@@ -87,10 +89,22 @@ def case_dates_extract(accepted: DataFrame, distinct_responses: bool = True) ->
         as_int(result_set["YEAR"]).alias("year"),
         two_digit(result_set["MONTH"]).alias("month"),
         two_digit(result_set["DAY"]).alias("day"),
+        *[column.alias(name) for name, column in (more or {}).items()],
     )
     return _once(rows, distinct_responses)
 
 
+def released_cases(accepted: DataFrame) -> DataFrame:
+    """Like case_dates_extract, with the weather reported at the scene and the injury severity of every person.
+
+    ``accepted`` has bodies of the shape ``SCENE_BODY``. Copies of a response stay.
+    """
+    scene = F.get(F.get(F.col("parsed.Results"), 0), 0)["CrashResultSet"]
+    persons = F.flatten(F.transform(F.from_json(scene["Vehicles"], S.VEHICLES), lambda v: F.coalesce(v["Persons"], F.array())))
+    return case_dates_extract(accepted, False, {
+        "reported_weather": scene["WEATHERNAME"], "injuries": F.transform(persons, lambda p: p["INJ_SEVNAME"])})
+
+
 def ozone_flatten(accepted: DataFrame, distinct_responses: bool = True) -> DataFrame:
     """One daily reading per element of ``results``, dated by the local start of its period.
 

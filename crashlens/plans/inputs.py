@@ -85,6 +85,11 @@ class Inputs:
         return flatten.case_dates_extract(
             self.accepted("detail_payloads", responses.classify_detail), distinct_responses)
 
+    @cached_property
+    def released_cases(self) -> DataFrame:
+        return flatten.released_cases(self.accepted(
+            "detail_payloads", lambda df: responses.classify_detail(df, S.SCENE_BODY)))
+
     def ozone_flat(self, distinct_responses: bool = True) -> DataFrame:
         return flatten.ozone_flatten(
             self.accepted("sensor_pages", responses.classify_sensor), distinct_responses)

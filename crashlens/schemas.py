@@ -74,13 +74,22 @@ CRASH_RENAMES = {
     "TWAY_ID": "road_occurred",
 }
 
-DETAIL_BODY = T.StructType([
-    T.StructField("Count", S),
-    T.StructField("Results", T.ArrayType(T.ArrayType(T.StructType([
-        T.StructField("CrashResultSet", _struct("YEAR", "MONTH", "DAY")),
-    ])))),
-    T.StructField(CORRUPT, S),
-])
+
+def _detail_body(*fields: str) -> T.StructType:
+    return T.StructType([
+        T.StructField("Count", S),
+        T.StructField("Results", T.ArrayType(T.ArrayType(T.StructType([
+            T.StructField("CrashResultSet", _struct(*fields)),
+        ])))),
+        T.StructField(CORRUPT, S),
+    ])
+
+
+DETAIL_BODY = _detail_body("YEAR", "MONTH", "DAY")
+# With the weather at the scene and the vehicles, whose JSON text is parsed apart so that an odd
+# vehicle cannot spoil the case.
+SCENE_BODY = _detail_body("YEAR", "MONTH", "DAY", "WEATHERNAME", "Vehicles")
+VEHICLES = "array<struct<Persons: array<struct<INJ_SEVNAME: string>>>>"
 
 SENSOR_BODY = T.StructType([
     T.StructField("results", T.ArrayType(T.StructType([

@@ -123,8 +123,8 @@ def classify_crash(payloads: DataFrame) -> DataFrame:
     return payloads.withColumns({"parsed": safe, "reject_reason": reason}).drop("_typed")
 
 
-def classify_detail(payloads: DataFrame) -> DataFrame:
-    payloads, parsed, typed_ok = _parsed_once(payloads, S.DETAIL_BODY)
+def classify_detail(payloads: DataFrame, shape: T.StructType = S.DETAIL_BODY) -> DataFrame:
+    payloads, parsed, typed_ok = _parsed_once(payloads, shape)
     probe, probe_ok = _parse(F.col("body"), S.DETAIL_PROBE)
     count = F.when(typed_ok, parsed["Count"]).otherwise(probe["Count"])
     reason = (
@@ -135,7 +135,7 @@ def classify_detail(payloads: DataFrame) -> DataFrame:
     )
     # A body whose results have an unexpected shape keeps its Count but no results.
     safe = F.when(typed_ok, parsed).otherwise(
-        F.struct(count.alias("Count"), F.lit(None).cast(S.DETAIL_BODY["Results"].dataType).alias("Results"),
+        F.struct(count.alias("Count"), F.lit(None).cast(shape["Results"].dataType).alias("Results"),
                  F.lit(None).cast("string").alias(S.CORRUPT)))
     return payloads.withColumns({"parsed": safe, "reject_reason": reason}).drop("_typed")
 
