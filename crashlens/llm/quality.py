@@ -180,7 +180,8 @@ class WordModel:
             held = self.held.setdefault(lang, {})
             if new := list(set().union(*(texts[i] for i in own)).difference(held)):
                 grams, first = _spelled(new)
-                held.update(zip(new, np.add.reduceat(self._log_p(_lang_code(lang), grams), first).tolist()))
+                grams, which = np.unique(grams, return_inverse=True)  # words share most of their letters' n-grams
+                held.update(zip(new, np.add.reduceat(self._log_p(_lang_code(lang), grams)[which], first).tolist()))
             for i in own:
                 out[i] = -sum(map(held.__getitem__, texts[i])) / (sum(map(len, texts[i])) + len(texts[i]))
             if sum(map(len, self.held.values())) > WORDS_HELD:  # the words met first, which are the frequent ones, stay
