@@ -25,6 +25,8 @@ SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words whose pieces a worker remembers, and pairs of pieces.
 WORDS_HELD, PAIRS_HELD = 250_000, 1 << 18
+#: Shared prefixes up to this length are looked for from their end.
+NEAR = 64
 
 
 class PieceCoder:
@@ -89,11 +91,15 @@ class PieceCoder:
         ids, stays, longest = self.ids, self.stays, self.longest.get
         last, path = "", [""]  # path[i]: the last piece of the first i letters
         for word in words:
-            shared = len(os.path.commonprefix((last, word)))
+            shared = min(len(last), len(word), NEAR)
+            while last[:shared] != word[:shared]:  # few steps, as sorted neighbours differ near their ends
+                shared -= 1
+            if shared == NEAR:
+                shared = len(os.path.commonprefix((last, word)))
             del path[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                size = longest(word[max(0, end - 4):end]) or longest(word[max(0, end - 3):end], 2)
-                for start in range(max(0, end - size), end):
+                size = longest(word[end - 4 if end > 4 else 0:end]) or longest(word[end - 3 if end > 3 else 0:end], 2)
+                for start in range(end - size if end > size else 0, end):
                     piece = word[start:end]
                     if piece in ids and stays(path[start], piece):
                         break
@@ -103,9 +109,12 @@ class PieceCoder:
             out, end = [], len(word)
             while end:
                 piece = path[end]
-                out.append((self.ids[piece],) if piece in self.ids else tuple(self.bytes[b] for b in piece.encode()))
+                if piece in ids:
+                    out.append(ids[piece])
+                else:
+                    out += [self.bytes[b] for b in reversed(piece.encode())]
                 end -= len(piece)
-            self.held[word] = tuple(chain.from_iterable(reversed(out)))
+            self.held[word] = tuple(reversed(out))
             last = word
 
     def encode(self, texts: list[str]) -> list[list[int]]:
