@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.llm.frames import read_corpus
 from crashlens.llm.lines import drop_repeated_lines
-from crashlens.llm.mixing import TARGET_SHARES, apply_mixture, label_domains
+from crashlens.llm.mixing import TARGET_SHARES, UNWANTED, apply_mixture, label_domains
 from crashlens.llm.pieces import default_model, encode_documents
 from crashlens.llm.quality import drop_low_quality
 from crashlens.llm.simhash import drop_near_duplicates
@@ -33,8 +33,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents thinned out to the target shares of good, junk and toxic text."""
-    return apply_mixture(docs, label_domains(read_corpus(spark, folder, "labels")), TARGET_SHARES)
+    """Documents with junk and toxic text thinned out to at most their shares; good text stays when they are rare."""
+    return apply_mixture(docs, label_domains(read_corpus(spark, folder, "labels")), TARGET_SHARES, UNWANTED)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

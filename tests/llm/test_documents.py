@@ -199,6 +199,18 @@ def test_mixture_meets_its_targets_and_knows_held_out_documents(spark):
     assert tokens / tokens.sum() == pytest.approx([0.8, 0.15, 0.05], abs=2e-3) and min(r.rate for r in rows) >= 0
 
 
+def test_good_documents_stay_when_unwanted_ones_are_rare(spark):
+    rng = np.random.default_rng(6)
+    words = {"good": sentences(rng, 50), "junk": sentences(rng, 50), "toxic": sentences(rng, 50)}
+    shares = {"good": 0.92, "junk": 0.06, "toxic": 0.02}
+    for n_junk, fewest, most in ((4, 4, 4), (100, 15, 40)):  # below its share, and far above
+        truth = ["good"] * 394 + ["junk"] * n_junk + ["toxic"] * 2
+        docs = spark.createDataFrame([(i, " ".join(rng.choice(words[d], 40))) for i, d in enumerate(truth)], "doc_id long, text string")
+        labelled = spark.createDataFrame(list(enumerate(truth)), "doc_id long, domain string")
+        kept = Counter(truth[r.doc_id] for r in mixing.apply_mixture(docs, labelled, shares, mixing.UNWANTED).collect())
+        assert kept["good"] >= 0.98 * 394 and fewest <= kept["junk"] <= most
+
+
 def test_operators_accept_odd_and_empty_tables(spark, docs, nothing, scratch):
     labelled = spark.createDataFrame([], "doc_id long, domain string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
