@@ -1,9 +1,11 @@
 """Passages that repeat across documents, also with words changed, added or left out.
 
-Runs of eight words are the seeds; of every eight in a row the one with the smallest hash is kept, so two texts that
-share a passage share its seeds. Each seed joins to the earliest document that has it, which keeps the number of
-matches linear however many documents share a passage. The matches of two documents are chained in order, with a cost for
-gaps, through a Fenwick tree; chains are then aligned word by word, which finds their true ends and their edits.
+Every run of five words is a seed, so a passage with a fifth of its words changed still shares some. Seeds travel packed,
+many to a row, to the task of their hash, which finds the earliest document of each. A seed matches that document only,
+which keeps the number of matches linear however many documents share a passage. Where the seeds of a stretch lead to
+several places, longer runs across them are keyed on their own, so that a passage put together from common sentences finds the
+document that has all of it. The matches of two documents are chained in order, with a cost for gaps, through a Fenwick
+tree; chains are then aligned word by word, which finds their true ends and their edits.
 """
 
 from __future__ import annotations
@@ -18,7 +20,13 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.frames import in_parts, read_corpus, stored
 
-SEED_WORDS, WINDOW = 8, 8
+SEED_WORDS = 5
+#: Runs that are keyed on their own where their seeds lead to several places; the longest finds every exact passage.
+LONG_RUNS: tuple[int, ...] = ()
+#: Bytes of text whose seeds one task compares, and seeds that a task packs at once.
+PART_BYTES, PACKED_SEEDS = 1 << 24, 1 << 20
+_BASE = 0x9E3779B97F4A7C15
+_MATCH_NAMES = ["doc_id", "place", "source_id", "source_place", "run"]
 #: Cost of each word between two matches, on either side.
 GAP_COST = 0.1
 MIN_WORDS, MIN_IDENTITY = 50, 0.8
@@ -30,36 +38,120 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, (text or b"").lower().split()), np.uint64)
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the kept seeds of a text."""
+def seeds(words: np.ndarray) -> np.ndarray:
+    """Hashes of the seeds of a text, by place."""
     if len(words) < SEED_WORDS:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64)
     runs = np.zeros(len(words) - SEED_WORDS + 1, np.uint64)
     for i in range(SEED_WORDS):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:len(runs) + i]
+        runs = runs * np.uint64(_BASE) + words[i:len(runs) + i]
     runs = (runs ^ (runs >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    width = min(WINDOW, len(runs))
-    lowest = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1)
-    places = np.unique(lowest + np.arange(len(lowest)))
-    runs = runs[places]
     # equal seeds in a row (one word over and over) are numbered, so that they match one by one
     new = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
-    number = np.arange(len(runs)) - np.repeat(new, np.diff(new, append=len(runs)))
-    return runs + number.astype(np.uint64), places
+    if len(new) < len(runs):
+        runs = runs + (np.arange(len(runs)) - np.repeat(new, np.diff(new, append=len(runs)))).astype(np.uint64)
+    return runs
+
+
+def _packed_seeds(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """One row for each part of the hashes: its seeds, their places, and the documents with their numbers of seeds."""
+
+    def packed(ids: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+        sizes = [len(x) for x in found]
+        keys = np.concatenate(found)
+        doc = np.repeat(np.arange(len(ids)), sizes)
+        place = (np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype("<i4")
+        part = ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        rows = []
+        for k in np.flatnonzero(np.diff(cuts)):
+            own = order[cuts[k]:cuts[k + 1]]
+            docs, counts = np.unique(doc[own], return_counts=True)
+            rows.append((int(k), keys[own].tobytes(), place[own].view(np.uint8).reshape(-1, 4).T.tobytes(),  # like bytes together
+                         np.array(ids, np.int64)[docs].tobytes(), counts.astype(np.int64).tobytes()))
+        return pa.record_batch([pa.array(x, t) for x, t in zip(list(zip(*rows)) or [[]] * 5, [pa.int32()] + [pa.binary()] * 4)],
+                               ["part", "seeds", "places", "docs", "counts"])
+
+    ids, found, size = [], [], 0
+    for batch in in_parts(batches):
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            ids.append(doc_id)
+            found.append(seeds(word_hashes(text.as_py())))
+            size += len(found[-1])
+            if size >= PACKED_SEEDS:
+                yield packed(ids, found)
+                ids, found, size = [], [], 0
+    if ids:
+        yield packed(ids, found)
+
+
+def _repeated_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every place of the seeds that several documents have, with the earliest document and its first place."""
+    keys, docs, places = [], [], []
+    for batch in batches:
+        for seed, place, doc, count in zip(*(batch.column(c).to_pylist() for c in ("seeds", "places", "docs", "counts"))):
+            keys.append(np.frombuffer(seed, np.uint64))
+            places.append(np.ascontiguousarray(np.frombuffer(place, np.uint8).reshape(4, -1).T).view("<i4").ravel())
+            docs.append(np.repeat(np.frombuffer(doc, np.int64), np.frombuffer(count, np.int64)))
+    if not keys:
+        return
+    key, doc, place = map(np.concatenate, (keys, docs, places))
+    del keys, docs, places
+    order = np.argsort(key)
+    same = key[order[1:]] == key[order[:-1]]
+    order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+    key, doc, place = key[order], doc[order], place[order]
+    order = np.lexsort((place, doc, key))
+    key, doc, place = key[order], doc[order], place[order]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
+    sizes = np.diff(first, append=len(key))
+    shared = np.repeat(doc[first] != doc[first + sizes - 1], sizes)
+    columns = [x[shared] for x in (doc, place, np.repeat(doc[first], sizes), np.repeat(place[first], sizes))]
+    for at in range(0, len(columns[0]), 100_000):
+        yield pa.record_batch([pa.array(x[at:at + 100_000]) for x in columns], ["doc_id", "place", "source_id", "source_place"])
+
+
+def _matches(doc: np.ndarray, place: np.ndarray, source: np.ndarray, source_place: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Matches of whole documents, sorted by place, and keys of the long runs whose seeds lead to several places."""
+    follows = (doc[1:] == doc[:-1]) & (place[1:] == place[:-1] + 1)
+    straight = follows & (source[1:] == source[:-1]) & (source_place[1:] == source_place[:-1] + 1)
+    # of matches in a straight row, those that don't overlap and the last one say it all
+    start = np.flatnonzero(np.concatenate([[True], ~straight]))
+    number = np.arange(len(doc)) - np.repeat(start, np.diff(start, append=len(doc)))
+    kept = ((number % SEED_WORDS == 0) | np.concatenate([~straight, [True]])) & (doc != source)
+    columns = [x[kept] for x in (doc, place, source, source_place)]
+    yield pa.record_batch([*map(pa.array, columns), pa.nulls(int(kept.sum()), pa.int64())], _MATCH_NAMES)
+    # the earliest place of a seed stands for the seed
+    value = (source.astype(np.uint64) * np.uint64(_BASE) + source_place.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+    value ^= value >> np.uint64(29)
+    gaps, bends = (np.concatenate([[0], np.cumsum(~x)]) for x in (follows, straight))
+    for size in LONG_RUNS:
+        n = size - SEED_WORDS + 1
+        if len(doc) < n:
+            continue
+        at = np.flatnonzero((gaps[n - 1:] == gaps[:len(gaps) - n + 1]) & (bends[n - 1:] > bends[:len(bends) - n + 1]))
+        key = np.full(len(at), size, np.uint64)
+        for i in range(n):
+            key = key * np.uint64(_BASE) + value[at + i]
+            key ^= key >> np.uint64(32)
+        yield pa.record_batch([pa.array(doc[at]), pa.array(place[at]), pa.nulls(len(at), pa.int64()),
+                               pa.array(np.full(len(at), size, np.int32)), pa.array(key.view(np.int64))], _MATCH_NAMES)
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_parts(batches):
-        found = [seeds(word_hashes(x.as_py())) for x in batch.column("text")]
-        if not found:
+def _match_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[list[np.ndarray]] = []
+    for batch in batches:
+        new = [c.to_numpy() for c in batch.columns]
+        if not len(new[0]):
             continue
-        sizes = [len(x[0]) for x in found]
-        first = [np.isin(np.arange(n), np.unique(keys, return_index=True)[1]) for n, (keys, _) in zip(sizes, found)]
-        yield pa.record_batch([
-            pa.array(np.concatenate([x[0] for x in found]).view(np.int64)),
-            pa.array(np.repeat(batch.column("doc_id").to_numpy(), sizes)),
-            pa.array(np.concatenate([x[1] for x in found]).astype(np.int32)), pa.array(np.concatenate(first))],
-            ["seed", "doc_id", "place", "first"])
+        cut = int(np.searchsorted(new[0], new[0][-1]))  # the last document may go on
+        if cut or held and held[-1][0][-1] != new[0][0]:
+            yield from _matches(*map(np.concatenate, zip(*held, [x[:cut] for x in new])))
+            held = []
+        held.append([x[cut:] for x in new])
+    if held:
+        yield from _matches(*map(np.concatenate, zip(*held)))
 
 
 def chains(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
@@ -103,8 +195,9 @@ def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for low, high in zip([0, *cuts], [*cuts, len(doc)]):
             if high - low > 1:
-                a, b = x[low:high], y[low:high]
-                rows += [(doc[low], source[low], a[chain], b[chain]) for chain in chains(a, b)]
+                a, b = np.unique(np.stack([x[low:high], y[low:high]]), axis=1)
+                rows += [(doc[low], source[low], a[chain], b[chain]) for chain in chains(a, b)
+                         if np.minimum(np.diff(a[chain]), SEED_WORDS).sum() >= SEED_WORDS]  # two whole seeds, not six equal words
         return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(
             [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())])], ["doc_id", "source_id", "x", "y"])
 
@@ -145,13 +238,13 @@ def _edits(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two runs stay alike from their start on, and the words that differ on the way."""
+def _reach(a: np.ndarray, b: np.ndarray, loss: int) -> tuple[int, int]:
+    """How far two runs stay alike from their start on, and the words that differ on the way, each worth ``loss`` equal ones."""
     n = min(len(a), len(b))
     if not n:
         return 0, 0
     same = a[:n] == b[:n]
-    score = np.cumsum(np.where(same, 1, -4))
+    score = np.cumsum(np.where(same, 1, -loss))
     lost = np.flatnonzero(np.maximum.accumulate(np.maximum(score, 0)) - score > 8)
     score = score[:lost[0]] if len(lost) else score
     if not len(score) or score.max() <= 0:
@@ -160,26 +253,31 @@ def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return far, int((~same[:far]).sum())
 
 
-def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+def _extend(a: np.ndarray, b: np.ndarray, loss: int) -> tuple[int, int, int]:
     """How far two runs belong together from their start on, also past words that only one of them has, and the edits."""
     i = j = edits = 0
     while True:
-        steps = [(*_reach(a[i + p:], b[j + q:]), p, q) for p, q in ((0, 0), (1, 0), (0, 1), (2, 0), (0, 2))]
+        steps = [(*_reach(a[i + p:], b[j + q:], loss), p, q) for p, q in ((0, 0), (1, 0), (0, 1), (2, 0), (0, 2))]
         far, wrong, p, q = max(steps, key=lambda s: s[0] - 4 * (s[1] + s[2] + s[3]))
         if not far or (p or q) and far < SEED_WORDS:
             return i, j, edits
         i, j, edits = i + p + far, j + q + far, edits + p + q + wrong
 
 
-def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Ends of the alignment through the matches (x, y) of two runs of words, and its edits."""
-    back, source_back, edits = _extend(a[:x[0]][::-1], b[:y[0]][::-1])
+def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, loss: int = 4) -> tuple[int, int, int, int, int]:
+    """Ends of the alignment through the matches (x, y) of two runs of words, and its edits.
+
+    The ends are cut where changes are dense; only if too few words are left do they go on while most words are equal.
+    """
+    back, source_back, edits = _extend(a[:x[0]][::-1], b[:y[0]][::-1], loss)
     i, j = int(x[0]), int(y[0])
     for p, q in zip(x.tolist(), y.tolist()):
         if p > i or q > j:  # words between this match and the part aligned so far
             edits += _edits(a[i:max(i, p)], b[j:max(j, q)]) + max(0, i - p) + max(0, j - q)
         i, j = p + SEED_WORDS, q + SEED_WORDS
-    far, source_far, more = _extend(a[i:], b[j:])
+    far, source_far, more = _extend(a[i:], b[j:], loss)
+    if i + far - int(x[0]) + back < MIN_WORDS and loss > 1:
+        return align(a, b, x, y, 1)
     return int(x[0]) - back, i + far, int(y[0]) - source_back, j + source_far, edits + more
 
 
@@ -207,17 +305,26 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where(docs["doc_id"].isNotNull() & docs["text"].isNotNull()).select(
         docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("binary").alias("text"))
-    found = stored(texts.mapInArrow(_seed_rows, "seed long, doc_id long, place int, first boolean"), "passage-seeds")
-    earliest = found.where("first").groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.count("*").alias("n"))
-    matches = found.join(earliest.where("n > 1"), "seed").where("doc_id <> source_id").select(
-        "doc_id", "source_id", "place", "source_place")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
+    repeated = texts.mapInArrow(
+        lambda batches: _packed_seeds(batches, parts), "part int, seeds binary, places binary, docs binary, counts binary"
+    ).repartitionById(parts, "part").mapInArrow(_repeated_seeds, "doc_id long, place int, source_id long, source_place int")
+    found = stored(repeated.repartition("doc_id").sortWithinPartitions("doc_id", "place").mapInArrow(
+        _match_rows, "doc_id long, place int, source_id long, source_place int, run long"), "passage-matches")
+    runs = found.where("run is not null").select("run", "doc_id", "place", F.col("source_place").alias("size"))
+    earliest = runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where(
+        "first.doc_id < last")
+    ends = F.explode(F.array(F.lit(0), F.col("size") - SEED_WORDS))  # a chain needs two matches
+    matches = found.where("run is null").select("doc_id", "source_id", "place", "source_place").union(
+        runs.join(earliest, "run").where("doc_id <> first.doc_id").select("doc_id", "place", "first", ends.alias("on")).selectExpr(
+            "doc_id", "first.doc_id", "place + on", "first.place + on"))
     pairs = ["doc_id", "source_id"]
     chained = stored(matches.repartition(*pairs).sortWithinPartitions(*pairs).mapInArrow(
         _chain_rows, "doc_id long, source_id long, x array<int>, y array<int>"), "passage-chains")
 
     def span(places: str) -> list:
-        room = WINDOW + SEED_WORDS + MIN_WORDS
+        room = SEED_WORDS + 2 * MIN_WORDS
         low = F.greatest(F.lit(0), F.floor((F.col(places)[0] - room) / STEP).cast("int") * STEP)
         return [low, F.ceil((F.element_at(places, -1) + room) / STEP).cast("int") * STEP]
 

@@ -187,6 +187,24 @@ def test_passages_are_found_with_edits_and_clean_texts_left_alone(spark):
         (2, 0, 60, 1, 30, 90, 3), (4, 0, 60, 1, 30, 90, 0)]
 
 
+def test_passages_with_up_to_a_fifth_of_their_words_changed_are_found(spark):
+    rng = np.random.default_rng(7)
+    rows, n = [], 0
+    for size in (60, 75, 100):
+        for rate in (0.1, 0.15, 0.19):
+            for _ in range(20):
+                shared = sentences(rng, size)
+                changed = np.array(shared, object)
+                changed[rng.choice(np.arange(1, size - 1), int(rate * size), replace=False)] = "other"
+                rows += [(2 * n, " ".join(sentences(rng, 30) + shared)), (2 * n + 1, " ".join([*changed, *sentences(rng, 30)]))]
+                n += 1
+    evenly = sentences(rng, 55)  # no eight words in a row are left
+    rows += [(2 * n, " ".join(evenly)), (2 * n + 1, " ".join("other" if i % 8 == 7 else x for i, x in enumerate(evenly)))]
+    found = {(r.doc_id, r.source_id) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= {(2 * i + 1, 2 * i) for i in range(n + 1)} and (2 * n + 1, 2 * n) in found
+    assert len(found) >= 0.95 * n
+
+
 def test_mixture_meets_its_targets_and_knows_held_out_documents(spark):
     rng = np.random.default_rng(4)
     words = {"good": sentences(rng, 50), "junk": sentences(rng, 50), "toxic": sentences(rng, 50)}
