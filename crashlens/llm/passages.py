@@ -22,7 +22,7 @@ from crashlens.llm.frames import in_parts, read_corpus, stored
 
 SEED_WORDS = 5
 #: Runs that are keyed on their own where their seeds lead to several places; the longest finds every exact passage.
-LONG_RUNS: tuple[int, ...] = ()
+LONG_RUNS = (20, 50)
 #: Bytes of text whose seeds one task compares, and seeds that a task packs at once.
 PART_BYTES, PACKED_SEEDS = 1 << 24, 1 << 20
 _BASE = 0x9E3779B97F4A7C15
