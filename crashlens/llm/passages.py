@@ -114,6 +114,9 @@ def _repeated_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _matches(doc: np.ndarray, place: np.ndarray, source: np.ndarray, source_place: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Matches of whole documents, sorted by place, and keys of the long runs whose seeds lead to several places."""
+    new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (place[1:] != place[:-1]) | (source[1:] != source[:-1])
+                          | (source_place[1:] != source_place[:-1])])[:len(doc)]  # repeated rows count once
+    doc, place, source, source_place = (x[new] for x in (doc, place, source, source_place))
     follows = (doc[1:] == doc[:-1]) & (place[1:] == place[:-1] + 1)
     straight = follows & (source[1:] == source[:-1]) & (source_place[1:] == source_place[:-1] + 1)
     # of matches in a straight row, those that don't overlap and the last one say it all

@@ -209,8 +209,9 @@ def test_a_passage_put_together_from_earlier_texts_is_found_where_it_stands_whol
     rng = np.random.default_rng(8)
     first, last = sentences(rng, 30), sentences(rng, 30)
     rows = [(i, " ".join(sentences(rng, 40) + x + sentences(rng, 40))) for i, x in ((1, first), (2, last), (8, first + last), (9, first + last))]
-    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert [(r.doc_id, r.start_word, r.end_word, r.source_id, r.source_start, r.n_edits) for r in found] == [(9, 40, 100, 8, 40, 0)]
+    for table in (rows, [*rows, rows[2]]):  # a repeated row only repeats the result
+        found = passages.repeated_passages(spark.createDataFrame(table, "doc_id long, text string")).collect()
+        assert {(r.doc_id, r.start_word, r.end_word, r.source_id, r.source_start, r.n_edits) for r in found} == {(9, 40, 100, 8, 40, 0)}
 
 
 def test_mixture_meets_its_targets_and_knows_held_out_documents(spark):
