@@ -11,7 +11,7 @@ weather_checked AS (
         CASE
             WHEN status IS NULL OR status <> 200 THEN 'http status ' || coalesce(CAST(status AS VARCHAR), 'missing')
             WHEN j IS NULL THEN 'body is not one JSON object'
-            WHEN coalesce(json_type(j->'$.error'), 'NULL') <> 'NULL' THEN 'service error'
+            WHEN json_exists(j, '$.error') THEN 'service error'
             WHEN coalesce(json_type(j->'$.daily'), 'NULL') <> 'OBJECT' THEN 'no daily member'
             WHEN coalesce(json_type(j->'$.daily.time'), '') <> 'ARRAY'
               OR coalesce(json_type(j->'$.daily.temperature_2m_max'), '') <> 'ARRAY'
@@ -121,7 +121,7 @@ detail_checked AS (
         CASE
             WHEN status IS NULL OR status <> 200 THEN 'http status ' || coalesce(CAST(status AS VARCHAR), 'missing')
             WHEN j IS NULL THEN 'body is not one JSON object'
-            WHEN coalesce(json_type(j->'$.Count'), 'NULL') = 'NULL' THEN 'no Count member'
+            WHEN NOT json_exists(j, '$.Count') THEN 'no Count member'
         END AS reason,
         CASE WHEN regexp_full_match(trim(j->>'$.Count'), '[+-]?[0-9]+') THEN TRY_CAST(trim(j->>'$.Count') AS INTEGER) END AS n_count
     FROM detail_resp

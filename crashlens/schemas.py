@@ -13,16 +13,10 @@ from pyspark.sql import types as T
 S = T.StringType()
 
 
-def _struct(*names: str, corrupt: bool = False) -> T.StructType:
-    fields = [T.StructField(n, S) for n in names]
-    if corrupt:
-        fields.append(T.StructField(CORRUPT, S))
-    return T.StructType(fields)
+def _struct(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(n, S) for n in names])
 
 
-# Name of the field that receives the raw text of a body that is not valid JSON.
-CORRUPT = "_malformed"
-
 # Daily weather arrays in the service's order, with the stored column each becomes.
 WEATHER_ARRAYS = [
     ("time", "date"),
@@ -41,7 +35,6 @@ WEATHER_BODY = T.StructType([
     T.StructField("reason", S),
     T.StructField("daily", T.StructType(
         [T.StructField(name, T.ArrayType(S)) for name, _ in WEATHER_ARRAYS])),
-    T.StructField(CORRUPT, S),
 ])
 
 CRASH_RECORD_FIELDS = [
@@ -56,7 +49,6 @@ CRASH_RECORD = _struct(*CRASH_RECORD_FIELDS)
 # (see ``sources.responses.classify_crash``), so junk there cannot spoil the response.
 CRASH_BODY = T.StructType([
     T.StructField("Results", T.ArrayType(T.ArrayType(CRASH_RECORD))),
-    T.StructField(CORRUPT, S),
 ])
 
 # Rename map of the crash record fields that are kept; CITY, COUNTY, STATE, TWAY_ID2 and
@@ -81,8 +73,7 @@ def _detail_body(*fields: str) -> T.StructType:
         T.StructField("Results", T.ArrayType(T.ArrayType(T.StructType([
             T.StructField("CrashResultSet", _struct(*fields)),
         ])))),
-        T.StructField(CORRUPT, S),
-    ])
+        ])
 
 
 DETAIL_BODY = _detail_body("YEAR", "MONTH", "DAY")
@@ -100,16 +91,8 @@ SENSOR_BODY = T.StructType([
         ])),
         T.StructField("summary", _struct("min", "max")),
     ]))),
-    T.StructField(CORRUPT, S),
 ])
 
-# Minimal shapes used only to decide whether a body is one JSON object and which
-# top-level members it has, when the typed parse above rejected its shape.
-WEATHER_PROBE = _struct("error", "daily", corrupt=True)
-CRASH_PROBE = _struct("Results", corrupt=True)
-DETAIL_PROBE = _struct("Count", corrupt=True)
-SENSOR_PROBE = _struct("results", corrupt=True)
-
 # Stored tables (the four tables the reports read), as DDL strings.
 WEATHER_TABLE = (
     "area_id bigint, date date, latitude double, longitude double, temp_max_F double, "

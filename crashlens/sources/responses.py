@@ -19,8 +19,13 @@ The body is parsed exactly once. The parse is the output of a one-element
 generator, which Catalyst never inlines into later filters: were it an ordinary
 projection, the filter that keeps accepted responses would be pushed below it
 with the parse copied into its condition, and every body would be parsed twice.
-A cheaper probe parse runs only for bodies whose shape the typed parse could not
-take.
+Only a body that does not fit its shape is parsed again, loosely, to tell what is
+wrong with it or to save what can be used.
+
+Spark's reader stops after the first JSON value, so text after it would go
+unnoticed. Bodies are therefore parsed inside an envelope, ``{"b": [<body>],
+"whole": 1}``: only a body that is exactly one value gives one element in ``b`` and
+leaves ``whole`` readable.
 """
 
 from __future__ import annotations
@@ -33,37 +38,40 @@ from pyspark.sql import types as T
 
 from crashlens import schemas as S
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": S.CORRUPT, "mode": "PERMISSIVE"}
+_MALFORMED = "_malformed"
+_MEMBERS = T.MapType(T.StringType(), T.StringType())
+
+
+def _enveloped(shape: T.DataType) -> Column:
+    """The body parsed as ``shape`` inside its envelope."""
+    envelope = T.StructType([T.StructField("b", T.ArrayType(shape)), T.StructField("whole", T.StringType()),
+                             T.StructField(_MALFORMED, T.StringType())])
+    text = F.concat(F.lit('{"b":['), F.col("body"), F.lit('],"whole":1}'))
+    return F.from_json(text, envelope, {"columnNameOfCorruptRecord": _MALFORMED, "mode": "PERMISSIVE"})
 
-def _parse(body: Column, schema) -> tuple[Column, Column]:
-    parsed = F.from_json(body, schema, _JSON_OPTIONS)
-    ok = parsed.isNotNull() & parsed[S.CORRUPT].isNull()
-    return parsed, ok
 
+def _opened(parse: Column) -> Column:
+    """The body in a parsed envelope; NULL if it is not one value of the expected shape."""
+    sound = parse[_MALFORMED].isNull() & (parse["whole"] == "1") & (F.size(parse["b"]) == 1)
+    return F.when(sound, F.get(parse["b"], 0))
 
-def _null_member(name: str) -> Column:
-    """Whether the body has the member ``name`` with the value null, which a parse cannot tell from no member."""
-    return F.col("body").rlike(rf'"{name}"\s*:\s*null\b')
 
+def _parsed_once(payloads: DataFrame, shape: T.StructType) -> tuple[DataFrame, Column, Column]:
+    """``payloads`` with the body parsed once (see the module notes), the body, and whether it has its shape."""
+    out = payloads.select("*", F.explode(F.array(_enveloped(shape))).alias("_typed"))
+    parsed = _opened(F.col("_typed"))
+    return out, parsed, parsed.isNotNull()
 
-def _parsed_once(payloads: DataFrame, schema) -> tuple[DataFrame, Column, Column]:
-    """``payloads`` with column ``_typed``: the body parsed once (see the module notes)."""
-    parse = F.from_json(F.col("body"), schema, _JSON_OPTIONS)
-    out = payloads.select("*", F.explode(F.array(parse)).alias("_typed"))
-    typed = F.col("_typed")
-    return out, typed, typed.isNotNull() & typed[S.CORRUPT].isNull()
 
+def _parsed_again(typed_ok: Column, shape: T.DataType) -> Column:
+    """The body in a looser shape, only for bodies that do not have their own."""
+    return F.when(~typed_ok, _opened(_enveloped(shape)))
 
-def _trailing_text(body: Column) -> Column:
-    """True when something other than whitespace follows the first object: the JSON reader stops after the
-    first value, so ``{...} junk`` and ``{...}{...}`` would otherwise pass.
 
-    Text can only follow if a closing brace is not at the end, or is followed by something that no object may
-    have there. Only such rare bodies are read again, wrapped in an array that must then have one element.
-    """
-    suspect = ~body.rlike(r"\}\s*\z") | body.rlike(r"\}\s*[^\s,\]}]")
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.StructType([])))
-    return suspect & F.coalesce(F.size(wrapped) != 1, F.lit(True))
+def _null_member(value: Column, name: str) -> Column:
+    """Whether the body has the member ``name`` with the value null, which a typed parse cannot tell from no member."""
+    members = F.from_json(F.col("body"), _MEMBERS)
+    return F.when(value.isNull() & F.col("body").contains(f'"{name}"'), F.map_contains_key(members, name)).otherwise(False)
 
 
 def _status_reason(status: Column) -> Column:
@@ -78,7 +86,7 @@ _ARRAY_MISSING = "a daily array is missing"
 
 def classify_weather(payloads: DataFrame) -> DataFrame:
     payloads, parsed, typed_ok = _parsed_once(payloads, S.WEATHER_BODY)
-    probe, probe_ok = _parse(F.col("body"), S.WEATHER_PROBE)
+    members = _parsed_again(typed_ok, _MEMBERS)
     daily = parsed["daily"]
     arrays = [daily[name] for name, _ in S.WEATHER_ARRAYS]
     missing = reduce(lambda a, b: a | b, [a.isNull() for a in arrays])
@@ -86,12 +94,11 @@ def classify_weather(payloads: DataFrame) -> DataFrame:
     unequal = reduce(lambda a, b: a | b, [s != sizes[0] for s in sizes[1:]])
     reason = (
         _status_reason(F.col("status"))
-        .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
-        .when(_trailing_text(F.col("body")), F.lit(_NOT_OBJECT))
-        .when((typed_ok & parsed["error"].isNotNull()) | _null_member("error"), F.lit("service error"))
-        .when(~typed_ok & probe["error"].isNotNull(), F.lit("service error"))
-        .when(~typed_ok & probe["daily"].isNull(), F.lit("no daily member"))
+        .when(~typed_ok & members.isNull(), F.lit(_NOT_OBJECT))
+        .when(~typed_ok & F.map_contains_key(members, "error"), F.lit("service error"))
+        .when(~typed_ok & ~F.map_contains_key(members, "daily"), F.lit("no daily member"))
         .when(~typed_ok, F.lit(_ARRAY_MISSING))
+        .when(parsed["error"].isNotNull() | _null_member(parsed["error"], "error"), F.lit("service error"))
         .when(daily.isNull(), F.lit("no daily member"))
         .when(missing, F.lit(_ARRAY_MISSING))
         .when(unequal, F.lit("daily arrays differ in length"))
@@ -99,25 +106,27 @@ def classify_weather(payloads: DataFrame) -> DataFrame:
     return payloads.withColumns({"parsed": parsed, "reject_reason": reason}).drop("_typed")
 
 
+def _raw_elements(typed_ok: Column, name: str) -> Column:
+    """The elements of the array ``name`` as raw JSON, for bodies that do not have their shape; NULL if it is no array."""
+    shape = T.StructType([T.StructField(name, T.ArrayType(T.StringType()))])
+    return _parsed_again(typed_ok, shape)[name]
+
+
 def classify_crash(payloads: DataFrame) -> DataFrame:
     """``parsed.records`` holds the typed records of the first inner list of ``Results``."""
     payloads, parsed, typed_ok = _parsed_once(payloads, S.CRASH_BODY)
-    probe, probe_ok = _parse(F.col("body"), S.CRASH_PROBE)
-    # Loose path, for bodies the typed shape did not fit: split Results into raw lists,
-    # then read the first list as records, or record by record if it holds other values.
-    lists = F.from_json(probe["Results"], T.ArrayType(T.StringType()))
+    # Loose path, for bodies whose later lists hold junk: read the first list as records,
+    # or record by record if it holds other values.
+    lists = _raw_elements(typed_ok, "Results")
     first = F.get(lists, 0)
     loose = F.coalesce(F.from_json(first, T.ArrayType(S.CRASH_RECORD)),
                        F.transform(F.from_json(first, T.ArrayType(T.StringType())),
                                    lambda x: F.from_json(x, S.CRASH_RECORD)))
-    is_array = F.col("body").rlike(r'"Results"\s*:\s*\[')  # and not text that looks like one
-    has_results = F.when(typed_ok, parsed["Results"].isNotNull()).otherwise(lists.isNotNull() & is_array)
     records = F.when(typed_ok, F.get(parsed["Results"], 0)).otherwise(loose)
     reason = (
         _status_reason(F.col("status"))
-        .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
-        .when(_trailing_text(F.col("body")), F.lit(_NOT_OBJECT))
-        .when(~has_results, F.lit("no Results array"))
+        .when(~typed_ok & _parsed_again(typed_ok, _MEMBERS).isNull(), F.lit(_NOT_OBJECT))
+        .when(parsed["Results"].isNull() & lists.isNull(), F.lit("no Results array"))
     )
     safe = F.struct(records.alias("records"))
     return payloads.withColumns({"parsed": safe, "reject_reason": reason}).drop("_typed")
@@ -125,34 +134,29 @@ def classify_crash(payloads: DataFrame) -> DataFrame:
 
 def classify_detail(payloads: DataFrame, shape: T.StructType = S.DETAIL_BODY) -> DataFrame:
     payloads, parsed, typed_ok = _parsed_once(payloads, shape)
-    probe, probe_ok = _parse(F.col("body"), S.DETAIL_PROBE)
-    count = F.when(typed_ok, parsed["Count"]).otherwise(probe["Count"])
+    members = _parsed_again(typed_ok, _MEMBERS)
+    count = F.when(typed_ok, parsed["Count"]).otherwise(F.try_element_at(members, F.lit("Count")))
     reason = (
         _status_reason(F.col("status"))
-        .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
-        .when(_trailing_text(F.col("body")), F.lit(_NOT_OBJECT))
-        .when(count.isNull() & ~_null_member("Count"), F.lit("no Count member"))
+        .when(~typed_ok & members.isNull(), F.lit(_NOT_OBJECT))
+        .when(count.isNull() & ~_null_member(count, "Count"), F.lit("no Count member"))
     )
     # A body whose results have an unexpected shape keeps its Count but no results.
     safe = F.when(typed_ok, parsed).otherwise(
-        F.struct(count.alias("Count"), F.lit(None).cast(shape["Results"].dataType).alias("Results"),
-                 F.lit(None).cast("string").alias(S.CORRUPT)))
+        F.struct(count.alias("Count"), F.lit(None).cast(shape["Results"].dataType).alias("Results")))
     return payloads.withColumns({"parsed": safe, "reject_reason": reason}).drop("_typed")
 
 
 def classify_sensor(payloads: DataFrame) -> DataFrame:
     payloads, parsed, typed_ok = _parsed_once(payloads, S.SENSOR_BODY)
-    probe, probe_ok = _parse(F.col("body"), S.SENSOR_PROBE)
     # Elements of an unexpected shape: parse them one by one, so that an odd element
     # gives a row of NULLs instead of spoiling the whole page.
     element = S.SENSOR_BODY["results"].dataType.elementType
-    loose = F.transform(F.from_json(probe["results"], T.ArrayType(T.StringType())),
-                        lambda x: F.from_json(x, element))
+    loose = F.transform(_raw_elements(typed_ok, "results"), lambda x: F.from_json(x, element))
     results = F.when(typed_ok, parsed["results"]).otherwise(loose)
     reason = (
         _status_reason(F.col("status"))
-        .when(~typed_ok & ~probe_ok, F.lit(_NOT_OBJECT))
-        .when(_trailing_text(F.col("body")), F.lit(_NOT_OBJECT))
+        .when(~typed_ok & _parsed_again(typed_ok, _MEMBERS).isNull(), F.lit(_NOT_OBJECT))
         .when(results.isNull(), F.lit("no results array"))
     )
     safe = F.struct(results.alias("results"))

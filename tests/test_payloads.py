@@ -212,6 +212,10 @@ def test_incremental_case_dates_appends_only_pending_cases(spark, landed):
     assert pending == {"470000000002"}
 
 
+WHOLE_DAY = ('{"daily":{"time":["2021-01-01"],"temperature_2m_max":[1],"temperature_2m_min":[1],"precipitation_sum":[NaN],'
+             '"rain_sum":[0],"snowfall_sum":[0]},%s}')
+
+
 @pytest.mark.parametrize("classify,text,reason", [
     (responses.classify_crash, '{"Results":[[]]}', None),
     (responses.classify_crash, '{"Results":[[]]} \n', None),
@@ -223,6 +227,25 @@ def test_incremental_case_dates_appends_only_pending_cases(spark, landed):
     (responses.classify_weather, '{"error":null,"daily":{}}', "service error"),
     (responses.classify_detail, '{"Count":null}', None),
     (responses.classify_detail, '{"Results":[]}', "no Count member"),
+    (responses.classify_crash, '{"Results":[[]]}, {"x":1}', "body is not one JSON object"),
+    (responses.classify_crash, '{"Results":[[]]},{}', "body is not one JSON object"),
+    (responses.classify_crash, '{"Results":[[]]}}', "body is not one JSON object"),
+    (responses.classify_crash, '{"Results":[[]]}]', "body is not one JSON object"),
+    (responses.classify_crash, '{"Results":[[]]', "body is not one JSON object"),
+    (responses.classify_crash, '', "body is not one JSON object"),
+    (responses.classify_crash, None, "body is not one JSON object"),
+    (responses.classify_crash, 'null', "body is not one JSON object"),
+    (responses.classify_crash, '{"Results":"[[]]","other":{"Results":[[]]}}', "no Results array"),
+    (responses.classify_crash, '{"Results":null}', "no Results array"),
+    (responses.classify_crash, '{"Results":[[{"ST_CASE":NaN}],"junk"]}', None),
+    (responses.classify_weather, WHOLE_DAY % '"note":{"error":null}', None),
+    (responses.classify_weather, WHOLE_DAY % '"error":null', "service error"),
+    (responses.classify_weather, WHOLE_DAY % '"error":false', "service error"),
+    (responses.classify_weather, '{"daily":[1]}', "a daily array is missing"),
+    (responses.classify_detail, '{"Results":[{"Count":null}]}', "no Count member"),
+    (responses.classify_detail, '{"Count":0,"Results":"none"}', None),
+    (responses.classify_sensor, '{"results":[5,{"value":1}]}', None),
+    (responses.classify_sensor, '{"results":{"results":[]}}', "no results array"),
 ])
 def test_strict_validation(spark, classify, text, reason):
     rows = spark.createDataFrame([(1, 200, text)], "response_id long, status int, body string")
