@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from crashlens.plans import analysis, audits, enrichment, exposure, ingest, refresh, reports, windows
+from crashlens.plans import accumulate, analysis, audits, enrichment, exposure, ingest, refresh, reports, requests, windows
 from crashlens.streaming import stores
 
-JOB_MODULES = (ingest, enrichment, reports, analysis, exposure, audits, windows)
+JOB_MODULES = (ingest, enrichment, reports, analysis, exposure, audits, windows, requests, accumulate)
 STREAM_JOBS = {"weather_store_stream": stores.weather_store_stream,
                "crash_store_stream": stores.crash_store_stream,
                "ozone_store_stream": stores.ozone_store_stream,
@@ -30,7 +30,8 @@ def available_jobs() -> dict:
             fn = getattr(module, name)
             if (callable(fn) and not name.startswith("_")
                     and getattr(fn, "__module__", None) == module.__name__
-                    and fn.__code__.co_varnames[:2] == ("spark", "folder")):
+                    and fn.__code__.co_varnames[:2] == ("spark", "folder")
+                    and fn.__code__.co_argcount - len(fn.__defaults__ or ()) == 2):
                 jobs[name] = fn
     jobs.update(STREAM_JOBS)
     return jobs

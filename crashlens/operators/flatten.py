@@ -74,6 +74,18 @@ def crashes_normalize(accepted: DataFrame, distinct_responses: bool = True) -> D
     )
 
 
+def is_released() -> Column:
+    """Whether an accepted detail response holds the date of its case."""
+    return F.coalesce(as_int(F.col("parsed.Count")) == 1, F.lit(False))
+
+
+def case_date_parts() -> list[Column]:
+    """``year``, ``month`` and ``day`` of a released case."""
+    result_set = F.get(F.get(F.col("parsed.Results"), 0), 0)["CrashResultSet"]
+    return [as_int(result_set["YEAR"]).alias("year"), two_digit(result_set["MONTH"]).alias("month"),
+            two_digit(result_set["DAY"]).alias("day")]
+
+
 def case_dates_extract(accepted: DataFrame, distinct_responses: bool = True,
                        more: dict[str, Column] | None = None) -> DataFrame:
     """The released date of each detail response whose ``Count`` is exactly 1.
@@ -82,13 +94,8 @@ def case_dates_extract(accepted: DataFrame, distinct_responses: bool = True,
     ``day`` come from the first result set, month and day written with two digits.
     ``more`` adds columns.
     """
-    result_set = F.get(F.get(F.col("parsed.Results"), 0), 0)["CrashResultSet"]
-    released = accepted.where(as_int(F.col("parsed.Count")) == 1)
-    rows = released.select(
-        "response_id", "state_case", "case_year", "fetched_at",
-        as_int(result_set["YEAR"]).alias("year"),
-        two_digit(result_set["MONTH"]).alias("month"),
-        two_digit(result_set["DAY"]).alias("day"),
+    rows = accepted.where(is_released()).select(
+        "response_id", "state_case", "case_year", "fetched_at", *case_date_parts(),
         *[column.alias(name) for name, column in (more or {}).items()],
     )
     return _once(rows, distinct_responses)

@@ -91,6 +91,17 @@ def _candidates(kind: str, accepted: DataFrame) -> DataFrame:
                               k.keys, k.values)
 
 
+def add_batch(kind: str, spark: SparkSession, batch: DataFrame, store: str, batch_id: int) -> None:
+    """Validate one batch of landed responses, quarantine the rejected ones and append the rest to the store's log."""
+    k = KINDS[kind]
+    classified = k.classify(batch).drop("body").persist()  # the parsed fields are a small part of it
+    try:
+        U.write_batch(responses.rejects(classified, k.source), U.quarantine_path(store), batch_id)
+        U.write_batch(_candidates(kind, responses.accepted(classified)), U.log_path(store), batch_id)
+    finally:
+        classified.unpersist()
+
+
 def _run(kind: str, spark: SparkSession, folder: str, store: str,
          max_files_per_trigger: int | None, compact_every: int | None,
          every: str | None) -> StreamingQuery | None:
@@ -98,12 +109,7 @@ def _run(kind: str, spark: SparkSession, folder: str, store: str,
     stream = read_landed_stream(spark, folder, k.landed, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = k.classify(batch).drop("body").persist()  # the parsed fields are a small part of it
-        try:
-            U.write_batch(responses.rejects(classified, k.source), U.quarantine_path(store), batch_id)
-            U.write_batch(_candidates(kind, responses.accepted(classified)), U.log_path(store), batch_id)
-        finally:
-            classified.unpersist()
+        add_batch(kind, spark, batch, store, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             U.compact(spark, store, k.keys, k.values, k.ddl, upto=batch_id)
 

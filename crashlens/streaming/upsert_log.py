@@ -68,15 +68,18 @@ def latest_snapshot(spark: SparkSession, store: str) -> tuple[int, str] | None:
 
 
 def candidates(spark: SparkSession, store: str, ddl: str) -> DataFrame:
-    """Every candidate the current table depends on: the newest snapshot and the batches after it."""
-    log = read_or_empty(spark, log_path(store), f"{ddl}, batch_id bigint, attempt string")
+    """Every candidate the current table depends on: the newest snapshot and the batches after it.
+
+    ``batch_id`` is the batch of each candidate, or the last batch of the snapshot that it comes from.
+    """
+    columns = [*_columns(ddl), "batch_id"]
+    log = read_or_empty(spark, log_path(store), f"{ddl}, batch_id bigint, attempt string").select(*columns)
     snapshot = latest_snapshot(spark, store)
     if snapshot is None:
-        return log.select(*_columns(ddl))
+        return log
     upto, attempt = snapshot
     base = spark.read.schema(ddl).parquet(f"{base_path(store)}/upto={upto}/attempt={attempt}")
-    recent = log.where(F.col("batch_id") > upto).select(*_columns(ddl))
-    return base.select(*_columns(ddl)).unionByName(recent)
+    return base.withColumn("batch_id", F.lit(upto)).select(*columns).unionByName(log.where(F.col("batch_id") > upto))
 
 
 def merged(spark: SparkSession, store: str, keys: Sequence[str], values: Sequence[str],
@@ -85,6 +88,20 @@ def merged(spark: SparkSession, store: str, keys: Sequence[str], values: Sequenc
     return latest_per_key(candidates(spark, store, ddl), keys, values)
 
 
+def batch_changes(spark: SparkSession, store: str, keys: Sequence[str], values: Sequence[str], ddl: str,
+                  batch_id: int) -> tuple[int, int, int]:
+    """How many keys a batch inserted, how many earlier rows it changed, and the number of rows after it.
+
+    A row changed if any value differs, NULL being equal to NULL; a repeated or outdated fetch changes nothing.
+    """
+    best = F.struct(*ORDER, F.struct(*values).alias("row"))
+    versions = candidates(spark, store, ddl).where(F.col("batch_id") <= batch_id).groupBy(*keys).agg(
+        F.max(F.when(F.col("batch_id") < batch_id, best)).alias("before"), F.max(best).alias("after"))
+    known = F.col("before").isNotNull()
+    counts = versions.agg(F.count_if(~known), F.count_if(known & ~F.col("before.row").eqNullSafe(F.col("after.row"))), F.count("*"))
+    return tuple(counts.first())
+
+
 def compact(spark: SparkSession, store: str, keys: Sequence[str], values: Sequence[str],
             ddl: str, upto: int) -> None:
     """Write the current table (as of batch ``upto``) as a snapshot, then publish it."""
