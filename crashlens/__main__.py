@@ -13,10 +13,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from crashlens.plans import accumulate, analysis, audits, enrichment, exposure, ingest, refresh, reports, requests, windows
+from crashlens.plans import (
+    accumulate, analysis, audits, enrichment, exposure, history, ingest, places, refresh, reports, requests, windows)
 from crashlens.streaming import stores
 
-JOB_MODULES = (ingest, enrichment, reports, analysis, exposure, audits, windows, requests, accumulate)
+JOB_MODULES = (ingest, enrichment, reports, analysis, exposure, audits, windows, requests, accumulate, history, places)
 STREAM_JOBS = {"weather_store_stream": stores.weather_store_stream,
                "crash_store_stream": stores.crash_store_stream,
                "ozone_store_stream": stores.ozone_store_stream,

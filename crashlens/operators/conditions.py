@@ -30,26 +30,27 @@ from crashlens.functions.values import date_from_text, date_text
 CRASH_COLUMNS = ["city", "county", "state", "fatals", "road_occurred", "vehicles"]
 
 
-def dated_crashes(crashes: DataFrame, case_dates: DataFrame) -> DataFrame:
+def dated_crashes(crashes: DataFrame, case_dates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Crash/date pairs whose date is a real day: ``area_id, state_case, date`` and crash columns.
 
     ``crashes`` rows without an area and date rows without a case number take no
-    part. A case number reused across years takes every date stored for it.
+    part. A case number reused across years takes every date stored for it. With ``by`` columns,
+    which both tables then have, only rows that agree in them meet.
     """
     located = crashes.where(F.col("area_id").isNotNull()).select(
-        "area_id", "state_case", *CRASH_COLUMNS)
+        *by, "area_id", "state_case", *CRASH_COLUMNS)
     days = (case_dates.where(F.col("state_case").isNotNull())
-            .select("state_case",
+            .select(*by, "state_case",
                     date_from_text(date_text(F.col("year"), F.col("month"), F.col("day"))).alias("date"))
             .where(F.col("date").isNotNull()))
-    return located.join(days, "state_case").select("area_id", "state_case", "date", *CRASH_COLUMNS)
+    return located.join(days, [*by, "state_case"]).select(*by, "area_id", "state_case", "date", *CRASH_COLUMNS)
 
 
-def ozone_series(ozone: DataFrame, areas: DataFrame) -> DataFrame:
+def ozone_series(ozone: DataFrame, areas: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each area's ozone readings: rows of its chosen sensor, renamed to the report's names."""
     chosen = areas.where(F.col("sensor_id").isNotNull()).select("area_id", "sensor_id")
     return ozone.join(chosen, "sensor_id").select(
-        "area_id", "datetime",
+        *by, "area_id", "datetime",
         F.col("mean_values").alias("mean_ozone_ppm"),
         F.col("minimum_value").alias("min_ozone_ppm"),
         F.col("maximum_value").alias("max_ozone_ppm"))
@@ -73,9 +74,9 @@ def days_with_crashes(series: DataFrame, pairs: DataFrame, day: str,
     return joined.select("area_id", F.col("date").alias(day), *measures, "state_case", *CRASH_COLUMNS)
 
 
-def crashes_per_day(pairs: DataFrame) -> DataFrame:
+def crashes_per_day(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per area and day: crash rows and the sums and non-null counts of fatalities and vehicles."""
-    return pairs.groupBy("area_id", "date").agg(
+    return pairs.groupBy(*by, "area_id", "date").agg(
         F.count(F.lit(1)).alias("crashes"),
         F.sum("fatals").alias("fatals_sum"),
         F.count("fatals").alias("fatals_n"),
@@ -85,12 +86,12 @@ def crashes_per_day(pairs: DataFrame) -> DataFrame:
 
 
 def banded_days(series: DataFrame, pairs: DataFrame, day: str, measure: str,
-                band: Column, label: str) -> DataFrame:
+                band: Column, label: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per series row: its band and the rollup of its crashes (0 when none)."""
-    left = series.select("area_id", F.col(day).alias("date"), F.col(measure))
-    joined = left.join(crashes_per_day(pairs), ["area_id", "date"], "left")
+    left = series.select(*by, "area_id", F.col(day).alias("date"), F.col(measure))
+    joined = left.join(crashes_per_day(pairs, by), [*by, "area_id", "date"], "left")
     return joined.select(
-        "area_id", "date", band.alias(label),
+        *by, "area_id", "date", band.alias(label),
         F.coalesce("crashes", F.lit(0)).alias("crashes"),
         F.coalesce("fatals_sum", F.lit(0)).alias("fatals_sum"),
         F.coalesce("fatals_n", F.lit(0)).alias("fatals_n"),

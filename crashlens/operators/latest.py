@@ -34,17 +34,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str],
             .select(*keys, *[F.col(f"_best.{v}").alias(v) for v in kept]))
 
 
-def weather_latest(flat: DataFrame) -> DataFrame:
-    """The stored weather table: one row per area and day."""
+def weather_latest(flat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The stored weather table: one row per area and day (and per ``by`` columns)."""
     values = ["latitude", "longitude", *S.WEATHER_MEASURES]
-    return latest_per_key(flat.where(F.col("date").isNotNull()), ["area_id", "date"], values)
+    return latest_per_key(flat.where(F.col("date").isNotNull()), [*by, "area_id", "date"], values)
 
 
-def ozone_latest(flat: DataFrame) -> DataFrame:
-    """The stored daily readings table: one row per sensor and day."""
+def ozone_latest(flat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The stored daily readings table: one row per sensor and day (and per ``by`` columns)."""
     values = ["mean_values", "minimum_value", "maximum_value", "name", "units"]
     return latest_per_key(flat.where(F.col("datetime").isNotNull()),
-                          ["sensor_id", "datetime"], values)
+                          [*by, "sensor_id", "datetime"], values)
 
 
 def area_of_county(areas: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def area_of_county(areas: DataFrame) -> DataFrame:
     return areas.groupBy("state_code", "county_code").agg(F.min("area_id").alias("area_id"))
 
 
-def crash_latest(normalized: DataFrame, areas: DataFrame) -> DataFrame:
-    """The stored crash table: one row per (state_case, year), with its area.
+def crash_latest(normalized: DataFrame, areas: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The stored crash table: one row per (state_case, year) (and per ``by`` columns), with its area.
 
     A case number reused in another year is a different crash. The area is found
     by the request's state and county codes; the area table holds one row per
@@ -63,8 +63,8 @@ def crash_latest(normalized: DataFrame, areas: DataFrame) -> DataFrame:
               "longitude", "state", "vehicles", "road_occurred"]
     latest = latest_per_key(
         normalized.where(F.col("state_case").isNotNull() & F.col("year").isNotNull()),
-        ["state_case", "year"], values)
+        [*by, "state_case", "year"], values)
     joined = latest.join(area_of_county(areas), ["state_code", "county_code"], "left")
-    return joined.select("state_case", "year", "area_id", "state_code", "county_code", "city",
+    return joined.select(*by, "state_case", "year", "area_id", "state_code", "county_code", "city",
                          "county", "fatals", "latitude", "longitude", "state", "vehicles",
                          "road_occurred")
