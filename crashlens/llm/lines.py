@@ -119,8 +119,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("at") % 2 == 1, F.col("line"))).alias("by_last"))
     variants = stored(texts.join(asked, "doc_id").mapInArrow(
         lambda batches: _merged(_variants(batches)), "variant long, kind string, doc_id long, line int"), "line-variants")
-    earliest = variants.groupBy("variant").agg(
-        *(F.min(F.when(F.col("kind") == kind, place)).alias(kind) for kind in "cmw"))
+    # a variant of one line only says nothing; the others are stored, so that the join can deal out a very common one
+    earliest = stored(variants.groupBy("variant").agg(
+        F.count("*").alias("n"), *(F.min(F.when(F.col("kind") == kind, place)).alias(kind) for kind in "cmw")).where("n > 1"), "shared-variants")
     near = variants.join(earliest, "variant").where(
         F.when(F.col("kind") == "c", F.col("c")).when(F.col("kind") == "m", F.col("w")).otherwise(F.col("m")) < place
     ).select("doc_id", "line").distinct().withColumn("near", F.lit(True))

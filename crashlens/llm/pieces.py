@@ -24,7 +24,7 @@ from crashlens.llm.frames import in_parts, read_corpus
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words whose pieces a worker remembers, and pairs of pieces.
-WORDS_HELD, PAIRS_HELD = 250_000, 1 << 18
+WORDS_HELD, PAIRS_HELD = 150_000, 1 << 16
 #: Shared prefixes up to this length are looked for from their end.
 NEAR = 64
 

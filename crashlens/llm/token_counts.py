@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crashlens.llm.frames import in_parts, read_corpus
+from crashlens.llm.frames import in_parts, read_corpus, stored
 from crashlens.session import work_path
 from crashlens.sources.landed import read_or_empty
 
@@ -100,7 +100,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     misses = docs.select(digest, content.alias("text")).dropDuplicates(["digest"]).join(cached(), "digest", "left_anti")
     misses.mapInArrow(run, "digest binary, n_tokens long").select(
         F.lit(version).alias("version"), "digest", "n_tokens").write.mode("append").parquet(cache_path)
-    return docs.select("doc_id", F.octet_length(content).cast("long").alias("n_bytes"), digest).join(cached(), "digest").select(
+    known = stored(cached(), "known-counts")  # as a stored table, so that the join can deal out the copies of one text
+    return docs.select("doc_id", F.octet_length(content).cast("long").alias("n_bytes"), digest).join(known, "digest").select(
         "doc_id", "n_bytes", "n_tokens")
 
 
