@@ -91,9 +91,8 @@ def _discounted(counts: DataFrame) -> DataFrame:
     for k in (1, 2, 3):  # tables too small for the estimate get half a count, one and one and a half
         raw = F.expr(f"CASE WHEN c{k} > 0 AND c{k + 1} > 0 AND c1 > 0 THEN {k} - {k + 1} * {y} * c{k + 1} / c{k} END")
         of = of.withColumn(f"d{k}", F.when((raw > 0) & (raw < k), raw).otherwise(k / 2))
-    # one row for each language; as a table of known size, it need not draw the n-grams of a language into one task
-    of = counts.sparkSession.createDataFrame(of.select("lang", "d1", "d2", "d3").collect(), "lang string, d1 double, d2 double, d3 double")
-    return counts.join(of, "lang").withColumn("d", F.expr("CASE n WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END")).select(
+    # one row for each language; a join by language would draw its n-grams into one task
+    return counts.join(F.broadcast(of), "lang").withColumn("d", F.expr("CASE n WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END")).select(
         "lang", "gram", "n", "d")
 
 
