@@ -15,13 +15,14 @@ import sys
 
 from crashlens.plans import (
     accumulate, analysis, audits, enrichment, exposure, history, ingest, places, refresh, reports, requests, windows)
-from crashlens.streaming import stores
+from crashlens.streaming import live_reports, stores
 
 JOB_MODULES = (ingest, enrichment, reports, analysis, exposure, audits, windows, requests, accumulate, history, places)
 STREAM_JOBS = {"weather_store_stream": stores.weather_store_stream,
                "crash_store_stream": stores.crash_store_stream,
                "ozone_store_stream": stores.ozone_store_stream,
-               "case_dates_stream": stores.case_dates_stream}
+               "case_dates_stream": stores.case_dates_stream,
+               "live_band_reports": live_reports.live_band_reports}
 
 
 def available_jobs() -> dict:

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from crashlens.functions.values import date_from_text, date_text
 
 CRASH_COLUMNS = ["city", "county", "state", "fatals", "road_occurred", "vehicles"]
+# What crashes_per_day counts.
+ROLLUP = ["crashes", "fatals_sum", "fatals_n", "vehicles_sum", "vehicles_n"]
 
 
 def dated_crashes(crashes: DataFrame, case_dates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,15 +90,15 @@ def crashes_per_day(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def banded_days(series: DataFrame, pairs: DataFrame, day: str, measure: str,
                 band: Column, label: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per series row: its band and the rollup of its crashes (0 when none)."""
+    return banded_rollup(series, crashes_per_day(pairs, by), day, measure, band, label, by)
+
+
+def banded_rollup(series: DataFrame, per_day: DataFrame, day: str, measure: str,
+                  band: Column, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Like banded_days, from crashes already rolled up by ``crashes_per_day``."""
     left = series.select(*by, "area_id", F.col(day).alias("date"), F.col(measure))
-    joined = left.join(crashes_per_day(pairs, by), [*by, "area_id", "date"], "left")
-    return joined.select(
-        *by, "area_id", "date", band.alias(label),
-        F.coalesce("crashes", F.lit(0)).alias("crashes"),
-        F.coalesce("fatals_sum", F.lit(0)).alias("fatals_sum"),
-        F.coalesce("fatals_n", F.lit(0)).alias("fatals_n"),
-        F.coalesce("vehicles_sum", F.lit(0)).alias("vehicles_sum"),
-        F.coalesce("vehicles_n", F.lit(0)).alias("vehicles_n"))
+    joined = left.join(per_day, [*by, "area_id", "date"], "left")
+    return joined.select(*by, "area_id", "date", band.alias(label), *[F.coalesce(c, F.lit(0)).alias(c) for c in ROLLUP])
 
 
 def _ratio(num: Column, den: Column) -> Column:
