@@ -22,10 +22,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.values import date_from_text, date_text
+from crashlens.operators.latest import latest_per_key
 
 CRASH_COLUMNS = ["city", "county", "state", "fatals", "road_occurred", "vehicles"]
 # What crashes_per_day counts.
@@ -41,13 +42,31 @@ def dated_crashes(crashes: DataFrame, case_dates: DataFrame, by: Sequence[str] =
     """
     located = crashes.where(F.col("area_id").isNotNull()).select(
         *by, "area_id", "state_case", *CRASH_COLUMNS)
-    days = (case_dates.where(F.col("state_case").isNotNull())
-            .select(*by, "state_case",
-                    date_from_text(date_text(F.col("year"), F.col("month"), F.col("day"))).alias("date"))
-            .where(F.col("date").isNotNull()))
+    days = _real_days(case_dates, *by)
     return located.join(days, [*by, "state_case"]).select(*by, "area_id", "state_case", "date", *CRASH_COLUMNS)
 
 
+def _real_days(dates: DataFrame, *more: str) -> DataFrame:
+    """``state_case, date`` (and ``more`` columns) of the date rows that name a case and a real day."""
+    day = date_from_text(date_text(F.col("year"), F.col("month"), F.col("day")))
+    return dates.select(*more, "state_case", day.alias("date")).where(F.col("state_case").isNotNull() & F.col("date").isNotNull())
+
+
+def newly_dated_crashes(crashes: DataFrame, case_cache: DataFrame, extracted: DataFrame) -> DataFrame:
+    """``dated_crashes`` over the case-date table extended by this run's released dates, from one pass over ``crashes``.
+
+    A case without a stored date takes the one released for its smallest year (see ``operators.enrich``). That year is
+    worked out beside the crash rows, so the crash table is not read once more to find out which cases are pending.
+    """
+    known = case_cache.select("state_case").where(F.col("state_case").isNotNull())
+    released = latest_per_key(extracted.join(known, "state_case", "left_anti"), ["state_case", "case_year"], ["year", "month", "day"])
+    days = _real_days(case_cache.withColumn("case_year", F.lit(None).cast("int")), "case_year").unionByName(_real_days(released, "case_year"))
+    first_year = F.min("year").over(Window.partitionBy("state_case"))
+    listed = crashes.select("area_id", "state_case", *CRASH_COLUMNS, first_year.alias("first_year")).where(F.col("area_id").isNotNull())
+    meets = F.col("case_year").isNull() | (F.col("case_year") == F.col("first_year"))
+    return listed.join(days, "state_case").where(meets).select("area_id", "state_case", "date", *CRASH_COLUMNS)
+
+
 def ozone_series(ozone: DataFrame, areas: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each area's ozone readings: rows of its chosen sensor, renamed to the report's names."""
     chosen = areas.where(F.col("sensor_id").isNotNull()).select("area_id", "sensor_id")

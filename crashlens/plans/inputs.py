@@ -119,7 +119,7 @@ class Inputs:
     # -- report inputs -------------------------------------------------------
     @cached_property
     def pairs(self) -> DataFrame:
-        return conditions.dated_crashes(self.crashes, self.case_dates)
+        return conditions.newly_dated_crashes(self.crashes, self.case_cache, self.detail_dates(distinct_responses=False))
 
     @cached_property
     def weather_series(self) -> DataFrame:

@@ -27,6 +27,13 @@ def test_no_pairwise_join_or_python(spark, tiny, name):
         assert word not in plan, word
 
 
+@pytest.mark.parametrize("name", ["crash_weather", "crashes_precip_freq", "crash_ozone", "crashes_ozone_freq"])
+def test_reports_scan_each_source_once(spark, tiny, name):
+    plan = _plan(JOBS[name](spark, tiny)).split("== Initial Plan ==")[0]
+    for source in ("crash_payloads", "detail_payloads"):
+        assert len(re.findall(rf"Location: [^\n]*{source}", plan)) == 1, source
+
+
 def test_scans_read_only_needed_columns_and_push_status(spark, tiny):
     plan = _plan(JOBS["crashes_precip_freq"](spark, tiny))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
