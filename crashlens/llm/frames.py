@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.session import checkpoint_root, work_path
 from crashlens.sources.landed import landed_path
 
+#: Spark's setting to remove the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One corpus table of ``folder``."""
@@ -23,10 +26,21 @@ def kept_result(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Like kept_result, but as compressed Parquet, for results of many rows."""
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Like kept_result, but as compressed Parquet, for results of many rows.
+
+    Once the result is written, nothing needs the shuffle files that led to it, so Spark removes them at once.
+    """
+    spark, path = df.sparkSession, work_path(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,8 @@ SEED_WORDS = 5
 LONG_RUNS = (20, 50)
 #: Bytes of text whose seeds one task compares, and seeds that a task packs at once.
 PART_BYTES, PACKED_SEEDS = 1 << 24, 1 << 20
+#: Bytes of a seed's hash that are compared within its part; the others choose the part.
+SEED_BYTES = 5
 _BASE = 0x9E3779B97F4A7C15
 _MATCH_NAMES = ["doc_id", "place", "source_id", "source_place", "run"]
 #: Cost of each word between two matches, on either side.
@@ -53,23 +55,39 @@ def seeds(words: np.ndarray) -> np.ndarray:
     return runs
 
 
+def _planes(values: np.ndarray, width: int = 8, steps: bool = False) -> bytes:
+    """The lowest ``width`` bytes of whole numbers (or of the steps between them), like bytes together, which compresses well."""
+    values = np.diff(values.astype("<i8", copy=False), prepend=0) if steps else np.ascontiguousarray(values)
+    return values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _from_planes(data: bytes, width: int = 8, steps: bool = False) -> np.ndarray:
+    values = np.zeros((len(data) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    values = values.view("<i8").ravel()
+    return np.cumsum(values) if steps else values
+
+
 def _packed_seeds(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """One row for each part of the hashes: its seeds, their places, and the documents with their numbers of seeds."""
+    """One row for each part of the hashes: its seeds, their places, and the documents with their numbers of seeds.
+
+    Of each hash SEED_BYTES travel. Two seeds that agree in them by chance are told apart when their words are aligned.
+    """
 
     def packed(ids: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
         sizes = [len(x) for x in found]
         keys = np.concatenate(found)
         doc = np.repeat(np.arange(len(ids)), sizes)
-        place = (np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype("<i4")
-        part = ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
+        place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        part = ((keys >> np.uint64(8 * SEED_BYTES)) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
         rows = []
         for k in np.flatnonzero(np.diff(cuts)):
             own = order[cuts[k]:cuts[k + 1]]
             docs, counts = np.unique(doc[own], return_counts=True)
-            rows.append((int(k), keys[own].tobytes(), place[own].view(np.uint8).reshape(-1, 4).T.tobytes(),  # like bytes together
-                         np.array(ids, np.int64)[docs].tobytes(), counts.astype(np.int64).tobytes()))
+            rows.append((int(k), _planes(keys[own], SEED_BYTES), _planes(place[own], steps=True),
+                         _planes(np.array(ids, np.int64)[docs], steps=True), _planes(counts)))
         return pa.record_batch([pa.array(x, t) for x, t in zip(list(zip(*rows)) or [[]] * 5, [pa.int32()] + [pa.binary()] * 4)],
                                ["part", "seeds", "places", "docs", "counts"])
 
@@ -86,14 +104,17 @@ def _packed_seeds(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.
         yield packed(ids, found)
 
 
-def _repeated_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every place of the seeds that several documents have, with the earliest document and its first place."""
+def _repeated_seeds(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Every place of the seeds that several documents have, with the earliest document and its first place.
+
+    They are packed again, one row for each part of the documents.
+    """
     keys, docs, places = [], [], []
     for batch in batches:
         for seed, place, doc, count in zip(*(batch.column(c).to_pylist() for c in ("seeds", "places", "docs", "counts"))):
-            keys.append(np.frombuffer(seed, np.uint64))
-            places.append(np.ascontiguousarray(np.frombuffer(place, np.uint8).reshape(4, -1).T).view("<i4").ravel())
-            docs.append(np.repeat(np.frombuffer(doc, np.int64), np.frombuffer(count, np.int64)))
+            keys.append(_from_planes(seed, SEED_BYTES))
+            places.append(_from_planes(place, steps=True).astype(np.int32))
+            docs.append(np.repeat(_from_planes(doc, steps=True), _from_planes(count)))
     if not keys:
         return
     key, doc, place = map(np.concatenate, (keys, docs, places))
@@ -107,9 +128,16 @@ def _repeated_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
     sizes = np.diff(first, append=len(key))
     shared = np.repeat(doc[first] != doc[first + sizes - 1], sizes)
-    columns = [x[shared] for x in (doc, place, np.repeat(doc[first], sizes), np.repeat(place[first], sizes))]
-    for at in range(0, len(columns[0]), 100_000):
-        yield pa.record_batch([pa.array(x[at:at + 100_000]) for x in columns], ["doc_id", "place", "source_id", "source_place"])
+    source, source_place = np.repeat(doc[first], sizes)[shared], np.repeat(place[first], sizes)[shared]
+    doc, place = doc[shared], place[shared]
+    part = ((doc.astype(np.uint64) * np.uint64(_BASE)) >> np.uint64(32)) % np.uint64(parts)
+    order = np.lexsort((place, doc, part))
+    cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+    for k in np.flatnonzero(np.diff(cuts)):
+        own = order[cuts[k]:cuts[k + 1]]
+        yield pa.record_batch([pa.array([int(k)], pa.int32()), *(pa.array([x], pa.binary()) for x in (
+            _planes(doc[own], steps=True), _planes(place[own].astype(np.int64), steps=True), _planes(source[own]),
+            _planes(source_place[own].astype(np.int64), 4)))], ["part", "docs", "places", "sources", "source_places"])
 
 
 def _matches(doc: np.ndarray, place: np.ndarray, source: np.ndarray, source_place: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -143,18 +171,24 @@ def _matches(doc: np.ndarray, place: np.ndarray, source: np.ndarray, source_plac
 
 
 def _match_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[list[np.ndarray]] = []
+    """The matches of the documents of one part, some whole documents at a time."""
+    held = []
     for batch in batches:
-        new = [c.to_numpy() for c in batch.columns]
-        if not len(new[0]):
-            continue
-        cut = int(np.searchsorted(new[0], new[0][-1]))  # the last document may go on
-        if cut or held and held[-1][0][-1] != new[0][0]:
-            yield from _matches(*map(np.concatenate, zip(*held, [x[:cut] for x in new])))
-            held = []
-        held.append([x[cut:] for x in new])
-    if held:
-        yield from _matches(*map(np.concatenate, zip(*held)))
+        for doc, place, source, source_place in zip(*(c.to_pylist() for c in batch.columns[1:])):
+            held.append((_from_planes(doc, steps=True), _from_planes(place, steps=True).astype(np.int32), _from_planes(source),
+                         _from_planes(source_place, 4).astype(np.int32)))
+    if not held:
+        return
+    columns = [np.concatenate(x) for x in zip(*held)]
+    del held
+    order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
+    columns = [x[order] for x in columns]
+    at = 0
+    while at < len(order):  # up to the end of the document that reaches the next 200,000 matches
+        last = columns[0][min(at + 200_000, len(order)) - 1]
+        end = int(np.searchsorted(columns[0], last, "right"))
+        yield from _matches(*(x[at:end] for x in columns))
+        at = end
 
 
 def chains(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
@@ -312,8 +346,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     parts = size // PART_BYTES + 1
     repeated = texts.mapInArrow(
         lambda batches: _packed_seeds(batches, parts), "part int, seeds binary, places binary, docs binary, counts binary"
-    ).repartitionById(parts, "part").mapInArrow(_repeated_seeds, "doc_id long, place int, source_id long, source_place int")
-    found = stored(repeated.repartition("doc_id").sortWithinPartitions("doc_id", "place").mapInArrow(
+    ).repartitionById(parts, "part").mapInArrow(
+        lambda batches: _repeated_seeds(batches, parts), "part int, docs binary, places binary, sources binary, source_places binary")
+    found = stored(repeated.repartitionById(parts, "part").mapInArrow(
         _match_rows, "doc_id long, place int, source_id long, source_place int, run long"), "passage-matches")
     runs = found.where("run is not null").select("run", "doc_id", "place", F.col("source_place").alias("size"))
     earliest = runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where(
