@@ -123,16 +123,21 @@ def _repeated_seeds(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[p
     same = key[order[1:]] == key[order[:-1]]
     order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
     key, doc, place = key[order], doc[order], place[order]
-    order = np.lexsort((place, doc, key))
+    order = np.lexsort((place, doc))
     key, doc, place = key[order], doc[order], place[order]
+    order = np.argsort(key, kind="stable")
+    key = key[order]
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
     sizes = np.diff(first, append=len(key))
-    shared = np.repeat(doc[first] != doc[first + sizes - 1], sizes)
-    source, source_place = np.repeat(doc[first], sizes)[shared], np.repeat(place[first], sizes)[shared]
-    doc, place = doc[shared], place[shared]
-    part = ((doc.astype(np.uint64) * np.uint64(_BASE)) >> np.uint64(32)) % np.uint64(parts)
-    order = np.lexsort((place, doc, part))
-    cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+    shared = np.repeat(doc[order[first]] != doc[order[first + sizes - 1]], sizes)
+    earliest = np.full(len(key), -1)
+    earliest[order[shared]] = np.repeat(order[first], sizes)[shared]
+    own = np.flatnonzero(earliest >= 0)  # by document and place
+    source, source_place, doc, place = doc[earliest[own]], place[earliest[own]], doc[own], place[own]
+    part = (((doc.astype(np.uint64) * np.uint64(_BASE)) >> np.uint64(32)) % np.uint64(parts)).astype(
+        np.uint16 if parts < 1 << 16 else np.uint32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
     for k in np.flatnonzero(np.diff(cuts)):
         own = order[cuts[k]:cuts[k + 1]]
         yield pa.record_batch([pa.array([int(k)], pa.int32()), *(pa.array([x], pa.binary()) for x in (
@@ -181,7 +186,9 @@ def _match_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     columns = [np.concatenate(x) for x in zip(*held)]
     del held
-    order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
+    order = np.lexsort(columns[1::-1])
+    if ((np.diff(columns[0][order]) == 0) & (np.diff(columns[1][order]) == 0)).any():  # rows that share a doc_id
+        order = np.lexsort(columns[::-1])
     columns = [x[order] for x in columns]
     at = 0
     while at < len(order):  # up to the end of the document that reaches the next 200,000 matches
@@ -193,6 +200,31 @@ def _match_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def chains(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
     """Chains of at least two matches (x, y), each used once, best first; both places grow along a chain."""
+    score, before = _straight_scores(x, y) if (np.diff(x) > 0).all() and (np.diff(y) > 0).all() else _scores(x, y)
+    out, used = [], [False] * len(x)
+    for i in sorted(range(len(x)), key=score.__getitem__, reverse=True):
+        chain = []
+        while i >= 0 and not used[i]:
+            used[i] = True
+            chain.append(i)
+            i = before[i]
+        if len(chain) > 1:
+            out.append(chain[::-1])
+    return out
+
+
+def _straight_scores(x: np.ndarray, y: np.ndarray) -> tuple[list[float], list[int]]:
+    """Like _scores where both places grow from match to match: the one just before is then the best to follow."""
+    score, before = [float(SEED_WORDS)], [-1]
+    for i, cost in enumerate((GAP_COST * (np.diff(x) + np.diff(y))).tolist()):
+        gain = score[i] - cost
+        score.append(SEED_WORDS + max(0.0, gain))
+        before.append(i if gain > 0 else -1)
+    return score, before
+
+
+def _scores(x: np.ndarray, y: np.ndarray) -> tuple[list[float], list[int]]:
+    """Best score of a chain up to each match, and the match before it there (-1: none)."""
     order = np.lexsort((-y, x))  # of equal x the largest y comes first, so none follows another
     ranks = np.unique(y, return_inverse=True)[1] + 1
     size = int(ranks.max())
@@ -212,29 +244,32 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
             if entry > tree[at]:
                 tree[at] = entry
             at += at & -at
-    out, used = [], np.zeros(len(x), bool)
-    for i in np.argsort(-score, kind="stable"):
-        chain = []
-        while i >= 0 and not used[i]:
-            used[i] = True
-            chain.append(int(i))
-            i = before[i]
-        if len(chain) > 1:
-            out.append(chain[::-1])
-    return out
+    return score.tolist(), before.tolist()
 
 
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of each pair of documents; matches come sorted by pair."""
 
     def chained(doc: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray) -> pa.RecordBatch:
-        cuts = np.flatnonzero((np.diff(doc) != 0) | (np.diff(source) != 0)) + 1
+        order = np.lexsort((y, x, source, doc))
+        doc, source, x, y = (z[order] for z in (doc, source, x, y))
+        same = (doc[1:] == doc[:-1]) & (source[1:] == source[:-1])
+        new = np.concatenate([[True], ~same | (x[1:] != x[:-1]) | (y[1:] != y[:-1])])
+        doc, source, x, y = (z[new] for z in (doc, source, x, y))
+        # the first link of a chain costs less than a seed is worth; most pairs have no two matches so near each other
+        same = (doc[1:] == doc[:-1]) & (source[1:] == source[:-1])
+        near = same & (GAP_COST * np.diff(x) < SEED_WORDS)
+        first = np.flatnonzero(np.concatenate([[True], ~same]))
+        ends = np.append(first[1:], len(doc))
+        links = np.concatenate([[0], np.cumsum(near)])
         rows = []
-        for low, high in zip([0, *cuts], [*cuts, len(doc)]):
-            if high - low > 1:
-                a, b = np.unique(np.stack([x[low:high], y[low:high]]), axis=1)
-                rows += [(doc[low], source[low], a[chain], b[chain]) for chain in chains(a, b)
-                         if np.minimum(np.diff(a[chain]), SEED_WORDS).sum() >= SEED_WORDS]  # two whole seeds, not six equal words
+        for k in np.flatnonzero(links[ends - 1] > links[first]).tolist():
+            low, high = int(first[k]), int(ends[k])
+            a, b = x[low:high], y[low:high]
+            if high - low == 2 and (a[1] - a[0] < SEED_WORDS or not 0 < b[1] - b[0] < SEED_WORDS / GAP_COST - (a[1] - a[0])):
+                continue
+            rows += [(doc[low], source[low], a[chain], b[chain]) for chain in chains(a, b)
+                     if np.minimum(np.diff(a[chain]), SEED_WORDS).sum() >= SEED_WORDS]  # two whole seeds, not six equal words
         return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(
             [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())])], ["doc_id", "source_id", "x", "y"])
 
@@ -281,6 +316,8 @@ def _reach(a: np.ndarray, b: np.ndarray, loss: int) -> tuple[int, int]:
     if not n:
         return 0, 0
     same = a[:n] == b[:n]
+    if not same[:8 // loss + 1].any():  # lost before anything was gained
+        return 0, 0
     score = np.cumsum(np.where(same, 1, -loss))
     lost = np.flatnonzero(np.maximum.accumulate(np.maximum(score, 0)) - score > 8)
     score = score[:lost[0]] if len(lost) else score
@@ -294,7 +331,9 @@ def _extend(a: np.ndarray, b: np.ndarray, loss: int) -> tuple[int, int, int]:
     """How far two runs belong together from their start on, also past words that only one of them has, and the edits."""
     i = j = edits = 0
     while True:
-        steps = [(*_reach(a[i + p:], b[j + q:], loss), p, q) for p, q in ((0, 0), (1, 0), (0, 1), (2, 0), (0, 2))]
+        steps = [(*_reach(a[i:], b[j:], loss), 0, 0)]
+        if steps[0][0] < min(len(a) - i, len(b) - j) or steps[0][1]:  # not all equal to the end of one
+            steps += [(*_reach(a[i + p:], b[j + q:], loss), p, q) for p, q in ((1, 0), (0, 1), (2, 0), (0, 2))]
         far, wrong, p, q = max(steps, key=lambda s: s[0] - 4 * (s[1] + s[2] + s[3]))
         if not far or (p or q) and far < SEED_WORDS:
             return i, j, edits
