@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schemas as S
-from crashlens.functions.values import as_double, as_int, as_integer_text, two_digit
+from crashlens.functions.values import as_double, as_int, as_integer_text, date_from_text, date_text, two_digit
+from crashlens.operators.latest import latest_per_key
 
 
 def _once(df: DataFrame, distinct_responses: bool) -> DataFrame:
@@ -112,6 +113,27 @@ def released_cases(accepted: DataFrame) -> DataFrame:
         "reported_weather": scene["WEATHERNAME"], "injuries": F.transform(persons, lambda p: p["INJ_SEVNAME"])})
 
 
+def crash_persons(accepted: DataFrame) -> DataFrame:
+    """One row per person in a released crash, with the vehicle and the time of the crash.
+
+    ``accepted`` has bodies of the shape ``PERSONS_BODY``. The latest released answer of a case counts. A vehicle
+    without persons keeps one row with NULL person columns; a case without vehicles has none. Codes for unknown values
+    stay as given.
+    """
+    scene = F.get(F.get(F.col("parsed.Results"), 0), 0)["CrashResultSet"]
+    vehicles = F.transform(F.from_json(scene["Vehicles"], "array<string>"), lambda v: F.from_json(v, S.VEHICLE))
+    cases = case_dates_extract(accepted, False, {"hour": as_int(scene["HOUR"]), "vehicles": vehicles})
+    latest = latest_per_key(cases, ["state_case", "case_year"], ["year", "month", "day", "hour", "vehicles"])
+    present = F.filter("v.Persons", lambda p: p.isNotNull())
+    return latest.select("*", F.explode("vehicles").alias("v")).where("v is not null").select(
+        "*", F.explode_outer(present).alias("p")).select(
+        "state_case", "case_year", date_from_text(date_text(F.col("year"), F.col("month"), F.col("day"))).alias("date"), "hour",
+        as_int(F.col("v.VEH_NO")).alias("vehicle_no"), F.col("v.MAKENAME").alias("make"),
+        as_int(F.col("v.MOD_YEAR")).alias("model_year"), as_int(F.col("p.PER_NO")).alias("person_no"),
+        as_int(F.col("p.AGE")).alias("age"), F.col("p.SEX").alias("sex"), F.col("p.INJ_SEVNAME").alias("injury_severity"),
+        F.col("p.SEAT_POSNAME").alias("seat"))
+
+
 def ozone_flatten(accepted: DataFrame, distinct_responses: bool = True) -> DataFrame:
     """One daily reading per element of ``results``, dated by the local start of its period.
 

@@ -81,6 +81,10 @@ DETAIL_BODY = _detail_body("YEAR", "MONTH", "DAY")
 # vehicle cannot spoil the case.
 SCENE_BODY = _detail_body("YEAR", "MONTH", "DAY", "WEATHERNAME", "Vehicles")
 VEHICLES = "array<struct<Persons: array<struct<INJ_SEVNAME: string>>>>"
+# With the hour and the vehicles, each of them parsed apart.
+PERSONS_BODY = _detail_body("YEAR", "MONTH", "DAY", "HOUR", "Vehicles")
+VEHICLE = ("struct<VEH_NO: string, MAKENAME: string, MOD_YEAR: string, Persons: array<struct<"
+           "PER_NO: string, AGE: string, SEX: string, INJ_SEVNAME: string, SEAT_POSNAME: string>>>")
 
 SENSOR_BODY = T.StructType([
     T.StructField("results", T.ArrayType(T.StructType([
