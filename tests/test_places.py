@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 import random
@@ -33,6 +35,20 @@ def test_near_pairs_cross_the_date_line_and_the_pole(spark):
     assert math.isclose(found[1, 2], km(spots[1], spots[2]), rel_tol=1e-6)
 
 
+def plan_of(frame):
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        frame.explain()
+    return printed.getvalue()
+
+
+def test_near_places_are_never_gathered_in_the_driver(spark):
+    rows = spark.range(100).selectExpr("id", "10 + id / 1000 AS latitude", "20D AS longitude")
+    found = near_pairs(rows, 0.2)
+    assert "SortMergeJoin" in plan_of(found) and "Broadcast" not in plan_of(found)
+    assert found.count() == 100 + 2 * 99  # a thousandth of a degree is 0.11 km
+
+
 def test_duplicates_share_day_place_and_severity(spark):
     crashes = spark.createDataFrame([
         ("10", 2021, 30.0, -90.0, 1, 2), ("9", 2021, 30.001, -90.0, 1, 2), ("11", 2021, 30.002, -90.0, 1, 2),
