@@ -12,7 +12,7 @@ import random
 import duckdb
 from pyspark.sql import functions as F
 
-from crashlens.operators import places
+from crashlens.operators import enrich, places
 from crashlens.operators.components import components
 from crashlens.operators.near import near_pairs
 from crashlens.plans import history, reports
@@ -61,6 +61,17 @@ def test_duplicates_share_day_place_and_severity(spark):
         ("10", "11", "2021-01-05"), ("10", "9", "2021-01-05"), ("11", "9", "2021-01-05")]
 
 
+def test_dates_of_crashes_are_joined_without_gathering_them(spark):
+    crashes = spark.sql("SELECT * FROM VALUES ('1', 2021, 5), ('2', 2021, 5) AS t(state_case, year, state_code)")
+    dates = spark.sql("SELECT * FROM VALUES ('1', 2021, '01', '05'), ('3', 2021, '01', '06') AS t(state_case, year, month, day)")
+    pending = enrich.pending_cases(crashes, dates)
+    answers = spark.sql("SELECT *, 1 AS fetched_at, 1 AS response_id FROM VALUES ('2', 2021, 2021, '02', '03'), ('3', 2021, 2021, '02', '04') "
+                        "AS t(state_case, case_year, year, month, day)")
+    found = enrich.new_case_dates(pending, answers)
+    assert "Broadcast" not in plan_of(found)
+    assert [tuple(r) for r in found.collect()] == [("2", 2021, "02", "03")]
+
+
 def plain_hotspots(crashes, reach=0.2, least=5):
     near = {c: [d for d in crashes if km(c[2:4], d[2:4]) <= reach] for c in crashes}
     dense = {c for c in crashes if len(near[c]) >= least}
