@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.values import date_from_text, date_text
+from crashlens.operators.joins import join_growing
 
 def key_report(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
     """Duplicate key values and rows with a NULL key part of one table, in one aggregate.
@@ -33,7 +34,7 @@ def key_report(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame
 def orphan_report(child: DataFrame, parent: DataFrame, table_name: str, key: str) -> DataFrame:
     """Non-null child keys with no parent row, with the child rows holding each."""
     present = parent.select(key).where(F.col(key).isNotNull())
-    return (child.where(F.col(key).isNotNull()).join(present, key, "left_anti")
+    return (join_growing(child.where(F.col(key).isNotNull()), present, key, "left_anti")
             .groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(table_name).alias("table_name"), F.lit("orphan").alias("kind"),
                     F.col(key).alias("key_value"), "row_count"))
@@ -88,7 +89,7 @@ def coverage_gaps(owners: DataFrame, stored: DataFrame, keys: Sequence[str], sto
                   start: dt.date, end: dt.date) -> DataFrame:
     """Days of the span for which ``stored`` has no row for the owner's keys."""
     have = stored.select(*keys, F.col(stored_day).alias("date"))
-    return calendar(owners, start, end).join(have, [*keys, "date"], "left_anti")
+    return join_growing(calendar(owners, start, end), have, [*keys, "date"], "left_anti")
 
 
 def county_year_counts(crashes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.bands import OZONE_BANDS, precip_band
 from crashlens.functions.values import date_from_text, date_text
+from crashlens.operators.joins import join_growing
 from crashlens.operators.latest import latest_per_key
 
 
@@ -30,7 +31,7 @@ def dry_days_before_rain(weather: DataFrame) -> DataFrame:
 
 def crashes_by_dry_spell(weather: DataFrame, counts: DataFrame) -> DataFrame:
     """Wet days and their crashes by the length of the dry spell before; ``counts`` are daily crash counts."""
-    wet = dry_days_before_rain(weather).join(counts.select("area_id", "date", "crashes", "fatals"), ["area_id", "date"], "left")
+    wet = join_growing(dry_days_before_rain(weather), counts.select("area_id", "date", "crashes", "fatals"), ["area_id", "date"], "left")
     return wet.groupBy("dry_days").agg(
         F.count(F.lit(1)).alias("wet_days"),
         F.coalesce(F.sum("crashes"), F.lit(0)).alias("crashes"),
@@ -94,8 +95,8 @@ def measured_cases(cases: DataFrame, crashes: DataFrame, weather: DataFrame, val
     dated = latest.select("state_case", "case_year", date_from_text(date_text(
         F.col("year"), F.col("month"), F.col("day"))).alias("date"), value)
     places = crashes.select("state_case", F.col("year").alias("case_year"), "area_id")
-    return dated.join(places, ["state_case", "case_year"]).join(weather.select("area_id", "date", "precip_sum"), [
-        "area_id", "date"]).select(value, precip_band(F.col("precip_sum")).alias("precipitation_buckets"))
+    placed = join_growing(dated, places, ["state_case", "case_year"])
+    return join_growing(placed, weather.select("area_id", "date", "precip_sum"), ["area_id", "date"]).select(value, precip_band(F.col("precip_sum")).alias("precipitation_buckets"))
 
 
 def shares(df: DataFrame, whole: str, part: str, count: str) -> DataFrame:

@@ -12,7 +12,7 @@ import random
 import duckdb
 from pyspark.sql import functions as F
 
-from crashlens.operators import enrich, places
+from crashlens.operators import conditions, enrich, places
 from crashlens.operators.components import components
 from crashlens.operators.near import near_pairs
 from crashlens.plans import history, reports
@@ -72,6 +72,16 @@ def test_dates_of_crashes_are_joined_without_gathering_them(spark):
     assert [tuple(r) for r in found.collect()] == [("2", 2021, "02", "03")]
 
 
+def test_crashes_meet_their_days_without_being_gathered(spark):
+    crashes = spark.sql("SELECT *, 'x' AS city, 'x' AS county, 'x' AS state, 1 AS fatals, 'x' AS road_occurred, 2 AS vehicles "
+                        "FROM VALUES (7L, '1'), (8L, '2') AS t(area_id, state_case)")
+    dates = spark.sql("SELECT * FROM VALUES ('1', 2021, '01', '05'), ('3', 2021, '01', '06') AS t(state_case, year, month, day)")
+    weather = spark.sql("SELECT * FROM VALUES (7L, DATE'2021-01-05', 1D), (7L, DATE'2021-01-06', 0D) AS t(area_id, date, precip_sum)")
+    days = conditions.banded_days(weather, conditions.dated_crashes(crashes, dates), "date", "precip_sum", F.col("precip_sum"), "band")
+    assert "Broadcast" not in plan_of(days)
+    assert sorted((r.band, r.crashes, r.vehicles_sum) for r in days.collect()) == [(0.0, 0, 0), (1.0, 1, 2)]
+
+
 def plain_hotspots(crashes, reach=0.2, least=5):
     near = {c: [d for d in crashes if km(c[2:4], d[2:4]) <= reach] for c in crashes}
     dense = {c for c in crashes if len(near[c]) >= least}
