@@ -5,7 +5,8 @@ many to a row, to the task of their hash, which finds the earliest document of e
 which keeps the number of matches linear however many documents share a passage. Where the seeds of a stretch lead to
 several places, longer runs across them are keyed on their own, so that a passage put together from common sentences finds the
 document that has all of it. The matches of two documents are chained in order, with a cost for gaps, through a Fenwick
-tree; chains are then aligned word by word, which finds their true ends and their edits.
+tree; chains are then aligned word by word, which finds their true ends and their edits. Chains of two documents that lie near
+each other share one row with the words around them, however often a common line stands in a text.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ GAP_COST = 0.1
 MIN_WORDS, MIN_IDENTITY = 50, 0.8
 #: Spans of words are fetched in steps of so many, so that many chains share them.
 STEP = 64
+_SPANS = ["low", "high", "source_low", "source_high"]
+_CHAINS = pa.list_(pa.struct([("x", pa.list_(pa.int32())), ("y", pa.list_(pa.int32()))]))
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
@@ -247,10 +250,38 @@ def _scores(x: np.ndarray, y: np.ndarray) -> tuple[list[float], list[int]]:
     return score.tolist(), before.tolist()
 
 
+def _span(first: int | np.ndarray, last: int | np.ndarray) -> tuple:
+    """Where the words begin and end that aligning a chain may need, from its first and last place."""
+    room = SEED_WORDS + 2 * MIN_WORDS
+    return np.maximum(0, (first - room) // STEP * STEP), -(-(last + room) // STEP) * STEP
+
+
+def _apart(group: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Numbers of the groups after each is split where its spans leave a gap."""
+    order = np.lexsort((low, group))
+    base = group[order] << 32
+    reach = np.maximum.accumulate(base + high[order])
+    out = np.empty_like(group)
+    out[order] = np.cumsum(np.concatenate([[0], base[1:] + low[order][1:] > reach[:-1]]))
+    return out
+
+
+def regions(pair: np.ndarray, spans: list[np.ndarray]) -> np.ndarray:
+    """Numbers from 0 of the regions of chains, whose spans (low, high, source_low, source_high) leave no gap in either document.
+
+    So a region is never longer than the spans of its chains together.
+    """
+    group, n = _apart(_apart(pair, *spans[:2]), *spans[2:]), 0
+    while n <= group.max():
+        n = int(group.max()) + 1
+        group = _apart(_apart(group, *spans[:2]), *spans[2:])
+    return group
+
+
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of each pair of documents; matches come sorted by pair."""
+    """Chains of each pair of documents, one row for each region of them; matches come sorted by pair."""
 
-    def chained(doc: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray) -> pa.RecordBatch:
+    def chained(doc: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((y, x, source, doc))
         doc, source, x, y = (z[order] for z in (doc, source, x, y))
         same = (doc[1:] == doc[:-1]) & (source[1:] == source[:-1])
@@ -268,10 +299,20 @@ def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = x[low:high], y[low:high]
             if high - low == 2 and (a[1] - a[0] < SEED_WORDS or not 0 < b[1] - b[0] < SEED_WORDS / GAP_COST - (a[1] - a[0])):
                 continue
-            rows += [(doc[low], source[low], a[chain], b[chain]) for chain in chains(a, b)
+            rows += [(low, a[chain], b[chain]) for chain in chains(a, b)
                      if np.minimum(np.diff(a[chain]), SEED_WORDS).sum() >= SEED_WORDS]  # two whole seeds, not six equal words
-        return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(
-            [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())])], ["doc_id", "source_id", "x", "y"])
+        if not rows:
+            return
+        pair, *ends = np.array([(low, a[0], a[-1], b[0], b[-1]) for low, a, b in rows], np.int64).T
+        spans = [*_span(*ends[:2]), *_span(*ends[2:])]
+        region = regions(pair, spans)
+        order = np.argsort(region, kind="stable")
+        first = np.flatnonzero(np.diff(region[order], prepend=-1))
+        whole = [f.reduceat(span[order], first) for f, span in zip((np.minimum, np.maximum) * 2, spans)]
+        together = [[rows[i][1:] for i in part] for part in np.split(order, first[1:])]
+        own = pair[order[first]]
+        yield pa.record_batch([pa.array(doc[own]), pa.array(source[own]), *(pa.array(x, pa.int32()) for x in whole),
+                               pa.array(together, _CHAINS)], ["doc_id", "source_id", *_SPANS, "chains"])
 
     held = None
     for batch in batches:
@@ -281,10 +322,10 @@ def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last = (held[0] == held[0][-1]) & (held[1] == held[1][-1])  # the last pair may go on
             cut = int(np.argmax(last))
             if cut:
-                yield chained(*(z[:cut] for z in held))
+                yield from chained(*(z[:cut] for z in held))
                 held = [z[cut:] for z in held]
     if held is not None and len(held[0]):
-        yield chained(*held)
+        yield from chained(*held)
 
 
 def _span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -362,11 +403,16 @@ def _aligned_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in in_parts(batches):
         rows = []
         for r in range(batch.num_rows):
-            doc_id, source_id, x, y, low, source_low, words, source_words = (c[r].as_py() for c in batch.columns)
-            a0, a1, b0, b1, edits = align(np.frombuffer(words, "<u4"), np.frombuffer(source_words, "<u4"),
-                                          np.array(x) - low, np.array(y) - source_low)
-            if a1 - a0 >= MIN_WORDS and edits <= (1 - MIN_IDENTITY) * (a1 - a0):
-                rows.append((doc_id, a0 + low, a1 + low, source_id, b0 + source_low, b1 + source_low, edits))
+            doc_id, source_id, found, region_low, region_source_low, words, source_words = (c[r].as_py() for c in batch.columns)
+            words, source_words = np.frombuffer(words, "<u4"), np.frombuffer(source_words, "<u4")
+            for chain in found:
+                x, y = np.array(chain["x"]), np.array(chain["y"])
+                (low, high), (source_low, source_high) = _span(x[0], x[-1]), _span(y[0], y[-1])
+                a0, a1, b0, b1, edits = align(
+                    words[low - region_low:high - region_low],
+                    source_words[source_low - region_source_low:source_high - region_source_low], x - low, y - source_low)
+                if a1 - a0 >= MIN_WORDS and edits <= (1 - MIN_IDENTITY) * (a1 - a0):
+                    rows.append((doc_id, a0 + low, a1 + low, source_id, b0 + source_low, b1 + source_low, edits))
         yield pa.record_batch([pa.array(v, pa.int64()) for v in list(zip(*rows)) or [[]] * 7], names)
 
 
@@ -398,25 +444,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             "doc_id", "first.doc_id", "place + on", "first.place + on"))
     pairs = ["doc_id", "source_id"]
     chained = stored(matches.repartition(*pairs).sortWithinPartitions(*pairs).mapInArrow(
-        _chain_rows, "doc_id long, source_id long, x array<int>, y array<int>"), "passage-chains")
-
-    def span(places: str) -> list:
-        room = SEED_WORDS + 2 * MIN_WORDS
-        low = F.greatest(F.lit(0), F.floor((F.col(places)[0] - room) / STEP).cast("int") * STEP)
-        return [low, F.ceil((F.element_at(places, -1) + room) / STEP).cast("int") * STEP]
-
-    spans = chained.select("*", *(c.alias(n) for n, c in zip(
-        ("low", "high", "source_low", "source_high"), (*span("x"), *span("y")))))
-    asked = spans.select(F.col("doc_id").alias("id"), "low", "high").union(
-        spans.select("source_id", "source_low", "source_high")).distinct().groupBy("id").agg(
+        _chain_rows, "doc_id long, source_id long, low int, high int, source_low int, source_high int, "
+        "chains array<struct<x: array<int>, y: array<int>>>"), "passage-chains")
+    asked = chained.select(F.col("doc_id").alias("id"), "low", "high").union(
+        chained.select("source_id", "source_low", "source_high")).distinct().groupBy("id").agg(
         F.collect_list(F.struct("low", "high")).alias("asked"))
     words = stored(texts.join(asked, texts["doc_id"] == asked["id"]).select("doc_id", "text", "asked").mapInArrow(
         _span_rows, "id long, low int, high int, words binary"), "passage-words")
     source = words.select(F.col("id").alias("source_id"), F.col("low").alias("source_low"),
                           F.col("high").alias("source_high"), F.col("words").alias("source_words"))
-    both = spans.join(words.withColumnRenamed("id", "doc_id"), ["doc_id", "low", "high"]).join(
+    both = chained.join(words.withColumnRenamed("id", "doc_id"), ["doc_id", "low", "high"]).join(
         source, ["source_id", "source_low", "source_high"])
-    return both.select("doc_id", "source_id", "x", "y", "low", "source_low", "words", "source_words").mapInArrow(
+    return both.select("doc_id", "source_id", "chains", "low", "source_low", "words", "source_words").mapInArrow(
         _aligned_rows, "doc_id long, start_word long, end_word long, source_id long, source_start long, source_end long, "
         "n_edits long")
 

@@ -214,6 +214,24 @@ def test_a_passage_put_together_from_earlier_texts_is_found_where_it_stands_whol
         assert {(r.doc_id, r.start_word, r.end_word, r.source_id, r.source_start, r.n_edits) for r in found} == {(9, 40, 100, 8, 40, 0)}
 
 
+def test_a_common_line_all_over_a_text_is_compared_in_one_row(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    line, first, last = sentences(rng, 12), sentences(rng, 60), sentences(rng, 60)
+    often = [[word for _ in range(30) for word in line + sentences(rng, 8)] for _ in range(5)]
+    texts = [line + sentences(rng, 200) + first + sentences(rng, 500) + last, *often, first + sentences(rng, 400) + last]
+    counts, stored = {}, passages.stored
+
+    def counted(df, name):
+        result = stored(df, name)
+        counts[name] = result.count()
+        return result
+
+    monkeypatch.setattr(passages, "stored", counted)
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(map(" ".join, texts))), "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(6, 0, 60, 0, 212, 272, 0), (6, 460, 520, 0, 772, 832, 0)}
+    assert counts["passage-chains"] == len(often) + 2  # the two passages are far apart
+
+
 def test_mixture_meets_its_targets_and_knows_held_out_documents(spark):
     rng = np.random.default_rng(4)
     words = {"good": sentences(rng, 50), "junk": sentences(rng, 50), "toxic": sentences(rng, 50)}
